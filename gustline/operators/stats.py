@@ -13,11 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NAN = F.lit(float("nan"))
-
-
 def _nan_if(flag: Column, value: Column) -> Column:
-    return F.when(flag, NAN).otherwise(value)
+    return F.when(flag, F.lit(float("nan"))).otherwise(value)
 
 
 def monthly_statistics(readings: DataFrame,

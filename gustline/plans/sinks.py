@@ -39,6 +39,14 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 @contextmanager
 def timed(label: str):
     """Log the wall time of a job step, as the aggregator reports it."""
