@@ -32,6 +32,36 @@ def window_slots(window: str | int, slide: str | int) -> tuple[int, int]:
     return slide_us, window_us // slide_us
 
 
+# Values with at most six decimals and magnitude below 1e7 are summed exactly
+# as integers of micro-units, so a window's mean is the correctly rounded
+# mean whatever the order or grouping of its readings.  Windows holding any
+# other value (NaN, infinities, extreme magnitudes) use the double average.
+MEAN_SCALE = 1_000_000
+MEAN_EXACT_LIMIT = 1e7
+
+
+def mean_aggregates(v: Column) -> list[Column]:
+    """Partial-aggregatable parts of an order-independent mean of ``v``."""
+    scaled = F.round(v * MEAN_SCALE)
+    exact = (F.abs(v) < MEAN_EXACT_LIMIT) & (F.abs(v * MEAN_SCALE - scaled) < 1e-3)
+    return [F.try_sum(F.when(exact, scaled.cast("long"))).alias("_exact_sum"),
+            F.count(F.when(exact, 1)).alias("_exact_n"),
+            F.avg(v).alias("_double_mean"),
+            F.count(F.lit(1)).alias("readings")]
+
+
+def mean_from_aggregates() -> Column:
+    exact = (F.col("_exact_n") == F.col("readings")) & F.col("_exact_sum").isNotNull()
+    return F.when(exact, F.col("_exact_sum") / (F.col("readings") * F.lit(float(MEAN_SCALE)))) \
+        .otherwise(F.col("_double_mean"))
+
+
+def grouped_mean(df: DataFrame, group: list[str], v: str = "v") -> DataFrame:
+    """Mean (order-independent) and count of ``v`` per group."""
+    return (df.groupBy(*group).agg(*mean_aggregates(F.col(v)))
+            .select(*group, mean_from_aggregates().alias("mean"), "readings"))
+
+
 def slot_means(points: DataFrame, n: int) -> DataFrame:
     """Mean and count per (g, slot) over slots ``slot-n+1 .. slot``.
 
@@ -43,8 +73,7 @@ def slot_means(points: DataFrame, n: int) -> DataFrame:
     if n > 1:
         copies = points.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
                                .alias("slot"), "v")
-    return copies.groupBy("g", "slot").agg(F.avg("v").alias("mean"),
-                                           F.count(F.lit(1)).alias("readings"))
+    return grouped_mean(copies, ["g", "slot"])
 
 
 def sliding_mean(readings: DataFrame, group: Column, time: Column, value: Column,
@@ -89,10 +118,9 @@ def latest_moving_average(readings: DataFrame, window: str = "6 seconds",
     last slot directly with two partial aggregates, without the full series.
     """
     slide_us, n = window_slots(window, slide)
-    panes = (readings.select(message_group().alias("g"),
-                             slot_of(F.col("timestamp"), slide_us).alias("slot"),
-                             F.col("temperature").alias("v"))
-             .groupBy("g", "slot").agg(F.avg("v").alias("mean"), F.count(F.lit(1)).alias("readings")))
+    panes = grouped_mean(readings.select(message_group().alias("g"),
+                                         slot_of(F.col("timestamp"), slide_us).alias("slot"),
+                                         F.col("temperature").alias("v")), ["g", "slot"])
     last = panes.groupBy("g").agg(F.max_by(F.struct("slot", "mean", "readings"), F.col("slot")).alias("p"))
     return last.select(F.col("g").alias("wsid"),
                        slot_end(F.col("p.slot") + (n - 1), slide_us).alias("event_time"),

@@ -41,3 +41,8 @@ def spark():
                     "spark.driver.memory": "4g"})
     yield session
     session.stop()
+
+
+os.environ["TZ"] = "UTC"
+if hasattr(__import__("time"), "tzset"):
+    __import__("time").tzset()
