@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.operators import ingest, upsert, windows
+from gustline.plans.analysis_jobs import SLIDING_MEAN_BY_KEY_SQL
 from gustline.schemas import MONTHLY_COLUMNS, READING_COLUMNS
 from gustline.sources import tables
 
@@ -91,3 +92,13 @@ WITH s AS (SELECT wsid FROM monthly_summary GROUP BY wsid ORDER BY count(*) DESC
 SELECT CAST(row_number() OVER (ORDER BY year DESC, month DESC) AS INTEGER) AS position,
        wsid, year, month, high, low, mean, variance, stdev, update_time
 FROM monthly_summary WHERE wsid = (SELECT wsid FROM s)"""
+
+# The series of the key with the most moving-average rows over 2026-03-02.
+KEY_SERIES_IN_RANGE_SQL = f"""
+WITH series AS ({SLIDING_MEAN_BY_KEY_SQL}),
+busiest AS (SELECT wsid FROM series GROUP BY wsid ORDER BY count(*) DESC, wsid LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY event_time) AS INTEGER) AS position,
+       wsid, event_time, temperature_moving_avg, readings
+FROM series
+WHERE wsid = (SELECT wsid FROM busiest)
+  AND event_time >= TIMESTAMP '2026-03-02 00:00:00' AND event_time < TIMESTAMP '2026-03-03 00:00:00'"""
