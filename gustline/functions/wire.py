@@ -16,14 +16,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Field syntax.  Patterns are anchored with ^ and \z (the absolute end: $
+# would also match before a final line break).
 # An optional sign and ASCII digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_SYNTAX = r"[+-]?[0-9]+"
+# An int of at most nine significant digits, which always fits in 32 bits.
+SHORT_INT_SYNTAX = r"[+-]?0*[0-9]{1,9}"
 # Blanks (code points up to U+0020) around an optional sign and a decimal or
 # exponent number, NaN or Infinity.
-DOUBLE_PATTERN = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)"
-                  r"([eE][+-]?[0-9]+)?)[\x00-\x20]*$")
+DOUBLE_SYNTAX = (r"[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)"
+                 r"(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*")
+TEXT_SYNTAX = r"[^,]*"
+
+INT_PATTERN = rf"^{INT_SYNTAX}\z"
+DOUBLE_PATTERN = rf"^{DOUBLE_SYNTAX}\z"
 # An empty field or one made only of spaces.
-BLANK_PATTERN = r"^ *$"
+BLANK_PATTERN = r"^ *\z"
 
 
 def strict_int(text: Column) -> Column:
@@ -54,6 +62,27 @@ class WireLayout:
         """Field positions that must convert, lowest first."""
         return sorted(set(self.ints.values()) | set(self.doubles.values()))
 
+    def line_pattern(self, int_syntax: str = INT_SYNTAX, default_six_hour: bool = False) -> str:
+        """One regular expression for a whole valid line: every converted
+        field has its syntax and at least ``min_fields`` fields are present.
+
+        With ``default_six_hour`` the six-hour precipitation (the last
+        required field) may also be blank or missing."""
+        syntax = [TEXT_SYNTAX] * self.min_fields
+        for pos in self.ints.values():
+            syntax[pos] = int_syntax
+        for pos in self.doubles.values():
+            syntax[pos] = DOUBLE_SYNTAX
+        rest = r"(?:,[\s\S]*)?"
+        if default_six_hour:
+            last = self.doubles["six_hour_precip"]
+            if last != self.min_fields - 1:
+                raise ValueError("the six-hour field must be the last required field")
+            body = ",".join(syntax[:-1]) + rf"(?:,(?: *|{DOUBLE_SYNTAX}){rest})?"
+        else:
+            body = ",".join(syntax) + rest
+        return rf"^{body}\z"
+
 
 # The 13-field layout the parser uses: field 11 feeds both the sky text and
 # the one-hour precipitation.

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.wire import (BLANK_PATTERN, STANDARD_LAYOUT, WireLayout,
-                                     field_at, split_fields, strict_double,
-                                     strict_int)
+from gustline.functions.wire import (BLANK_PATTERN, INT_SYNTAX, SHORT_INT_SYNTAX,
+                                     STANDARD_LAYOUT, WireLayout, field_at, split_fields,
+                                     strict_double, strict_int)
 from gustline.schemas import MESSAGE_ID, READING_COLUMNS
 
 _PARTS = "_wire_parts"
-_NFIELDS = "_wire_nfields"
 
 
 def annotate_lines(df: DataFrame, text_col: str = "value",
@@ -30,6 +29,11 @@ def annotate_lines(df: DataFrame, text_col: str = "value",
     the lowest failing position for ``bad_number``.  With
     ``default_six_hour`` an empty, blank or missing six-hour precipitation
     field reads as 0.0, so one field fewer is enough.
+
+    Validity is one whole-line pattern match (ints of up to nine digits
+    always fit); only lines that fail it, or carry longer ints, take the
+    field-by-field path.  Field values of a valid line are plain casts, which
+    accept exactly what the patterns admit.
     """
     text = F.col(text_col)
     parts = F.col(_PARTS)
@@ -37,35 +41,49 @@ def annotate_lines(df: DataFrame, text_col: str = "value",
     for name, pos in layout.text.items():
         converted[name] = field_at(parts, pos)
     for name, pos in layout.ints.items():
-        converted[name] = strict_int(field_at(parts, pos))
+        converted[name] = field_at(parts, pos).try_cast("int")
     for name, pos in layout.doubles.items():
         raw = field_at(parts, pos)
         if default_six_hour and name == "six_hour_precip":
             converted[name] = (F.when(raw.isNull() | raw.rlike(BLANK_PATTERN), F.lit(0.0))
-                               .otherwise(strict_double(raw)))
+                               .otherwise(raw.try_cast("double")))
         else:
-            converted[name] = strict_double(raw)
+            converted[name] = raw.try_cast("double")
     converted["date"] = F.concat_ws("-", *[field_at(parts, i) for i in layout.date_fields])
     min_fields = layout.min_fields - 1 if default_six_hour else layout.min_fields
 
+    fast = text.rlike(layout.line_pattern(SHORT_INT_SYNTAX, default_six_hour))
+    full = text.rlike(layout.line_pattern(INT_SYNTAX, default_six_hour))
+    ints_fit = F.lit(True)
+    for pos in layout.ints.values():
+        ints_fit = ints_fit & field_at(parts, pos).try_cast("int").isNotNull()
+    valid = fast | (full & ints_fit)
+
+    # The first failing field, by the field rules; evaluated for bad lines only.
+    checks = []
+    for pos in layout.converted_positions():
+        raw = field_at(parts, pos)
+        if pos in layout.ints.values():
+            bad = strict_int(raw).isNull()
+        elif default_six_hour and pos == layout.doubles.get("six_hour_precip"):
+            bad = raw.isNotNull() & ~raw.rlike(BLANK_PATTERN) & strict_double(raw).isNull()
+        else:
+            bad = strict_double(raw).isNull()
+        checks.append(F.when(bad, F.lit(pos)))
+    first_bad = F.coalesce(*checks)
+
     split = df.withColumn(_PARTS, split_fields(text))
-    typed = split.select(
+    reason = (F.when(text.isNull(), F.lit("null_value"))
+              .when(valid, F.lit(None).cast("string"))
+              .when(F.size(parts) < min_fields, F.lit("too_few_fields"))
+              .otherwise(F.lit("bad_number")))
+    return split.select(
         *df.columns,
-        F.size(parts).alias(_NFIELDS),
         *[converted[c].alias(c) for c in READING_COLUMNS],
+        reason.alias("reason"),
+        F.when(reason == "bad_number", first_bad).cast("int").alias("field"),
     )
 
-    position_of = {**layout.ints, **layout.doubles}
-    checks = sorted((pos, name) for name, pos in position_of.items())
-    first_bad = F.coalesce(*[F.when(F.col(name).isNull(), F.lit(pos)) for pos, name in checks])
-    reason = (F.when(text.isNull(), F.lit("null_value"))
-              .when(F.col(_NFIELDS) < min_fields, F.lit("too_few_fields"))
-              .when(first_bad.isNotNull(), F.lit("bad_number")))
-    return (typed
-            .withColumn("reason", reason)
-            .withColumn("field", F.when(F.col("reason") == "bad_number", first_bad).cast("int"))
-            .drop(_NFIELDS))
-
 
 def parse_readings(messages: DataFrame, layout: WireLayout = STANDARD_LAYOUT,
                    default_six_hour: bool = False,
