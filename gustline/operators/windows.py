@@ -35,30 +35,43 @@ def window_slots(window: str | int, slide: str | int) -> tuple[int, int]:
 # Values with at most six decimals and magnitude below 1e7 are summed exactly
 # as integers of micro-units, so a window's mean is the correctly rounded
 # mean whatever the order or grouping of its readings.  Windows holding any
-# other value (NaN, infinities, extreme magnitudes) use the double average.
+# other value (NaN, infinities, extreme magnitudes) use the double sum.
 MEAN_SCALE = 1_000_000
 MEAN_EXACT_LIMIT = 1e7
 
 
-def mean_aggregates(v: Column) -> list[Column]:
-    """Partial-aggregatable parts of an order-independent mean of ``v``."""
-    scaled = F.round(v * MEAN_SCALE)
+def exact_units(v: Column) -> Column:
+    """``v`` in integer micro-units when that is exact, else null.
+
+    ``rint`` rather than ``round``: Spark rounds doubles through BigDecimal,
+    which is far slower, and either serves to test exactness."""
+    scaled = F.rint(v * MEAN_SCALE)
     exact = (F.abs(v) < MEAN_EXACT_LIMIT) & (F.abs(v * MEAN_SCALE - scaled) < 1e-3)
-    return [F.try_sum(F.when(exact, scaled.cast("long"))).alias("_exact_sum"),
-            F.count(F.when(exact, 1)).alias("_exact_n"),
-            F.avg(v).alias("_double_mean"),
+    return F.when(exact, scaled.cast("long"))
+
+
+def mean_aggregates(v: Column, units: Column | None = None) -> list[Column]:
+    """Partial-aggregatable parts of an order-independent mean of ``v``.
+
+    ``units`` is ``exact_units(v)``, computed once per row by callers that
+    copy rows before aggregating."""
+    units = exact_units(v) if units is None else units
+    return [F.try_sum(units).alias("_exact_sum"),
+            F.count(units).alias("_exact_n"),
+            F.sum(v).alias("_double_sum"),
             F.count(F.lit(1)).alias("readings")]
 
 
 def mean_from_aggregates() -> Column:
     exact = (F.col("_exact_n") == F.col("readings")) & F.col("_exact_sum").isNotNull()
     return F.when(exact, F.col("_exact_sum") / (F.col("readings") * F.lit(float(MEAN_SCALE)))) \
-        .otherwise(F.col("_double_mean"))
+        .otherwise(F.col("_double_sum") / F.col("readings"))
 
 
-def grouped_mean(df: DataFrame, group: list[str], v: str = "v") -> DataFrame:
+def grouped_mean(df: DataFrame, group: list[str], v: str = "v", units: str | None = None) -> DataFrame:
     """Mean (order-independent) and count of ``v`` per group."""
-    return (df.groupBy(*group).agg(*mean_aggregates(F.col(v)))
+    unit_col = F.col(units) if units else None
+    return (df.groupBy(*group).agg(*mean_aggregates(F.col(v), unit_col))
             .select(*group, mean_from_aggregates().alias("mean"), "readings"))
 
 
@@ -69,11 +82,11 @@ def slot_means(points: DataFrame, n: int) -> DataFrame:
     least one point in range, so a group keeps emitting for n-1 slots after
     its last point.
     """
-    copies = points
+    copies = points.withColumn("units", exact_units(F.col("v")))
     if n > 1:
-        copies = points.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
-                               .alias("slot"), "v")
-    return grouped_mean(copies, ["g", "slot"])
+        copies = copies.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
+                               .alias("slot"), "v", "units")
+    return grouped_mean(copies, ["g", "slot"], units="units")
 
 
 def sliding_mean(readings: DataFrame, group: Column, time: Column, value: Column,
