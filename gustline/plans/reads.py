@@ -9,6 +9,8 @@ ties to the smallest.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ from gustline.schemas import MONTHLY_COLUMNS, READING_COLUMNS
 from gustline.sources import tables
 
 
+def _utc_micros(text: str) -> int:
+    """Microseconds since the epoch of a UTC date-time string."""
+    moment = datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
+
+
 def busiest(df: DataFrame, columns: list[str]) -> tuple:
     """The value of ``columns`` with the most rows, ties to the smallest."""
     row = (df.groupBy(*columns).count()
@@ -78,8 +86,7 @@ def station_moving_average(spark: SparkSession, base_dir: str, station: str | No
         (station,) = busiest(windows.moving_average(readings, window, slide), ["wsid"])
     mine = readings.where(windows.message_group() == station)
     series = windows.moving_average(mine, window, slide)
-    lo = F.to_utc_timestamp(F.lit(start).cast("timestamp_ntz"), "UTC")
-    hi = F.to_utc_timestamp(F.lit(end).cast("timestamp_ntz"), "UTC")
+    lo, hi = F.timestamp_micros(F.lit(_utc_micros(start))), F.timestamp_micros(F.lit(_utc_micros(end)))
     in_range = series.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
     return _ranked(in_range, [F.asc("event_time")]).select(
         "position", "wsid", "event_time", "temperature_moving_avg", "readings")
