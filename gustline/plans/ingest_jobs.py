@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.wire import STANDARD_LAYOUT, WIDE_LAYOUT
@@ -57,21 +57,13 @@ def parse_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | Non
 
 
 def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Consumed, valid and rejected messages, keys and null keys per topic."""
-    return ingest.ingest_counts(tables.weather_messages(spark, base_dir))
-
-
-def observe_ingest(messages: DataFrame, name: str = "ingest") -> tuple[DataFrame, Observation]:
-    """Attach run metrics (consumed, valid, rejected) to an annotated stream
-    of messages; the numbers are filled in when an action runs."""
-    observation = Observation(name)
-    annotated = ingest.annotate_lines(messages).observe(
-        observation,
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-    )
-    return annotated, observation
+    """Consumed, valid and rejected messages, keys and null keys per topic.
+
+    The run totals are also reported as the observed metrics ``ingest``,
+    which listeners receive when the result is computed."""
+    counts = ingest.ingest_counts(tables.weather_messages(spark, base_dir))
+    return counts.observe("ingest", F.sum("messages").alias("messages"),
+                          F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"))
 
 
 def reject_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
