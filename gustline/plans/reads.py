@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators import ingest, upsert, windows
+from gustline.operators.ranking import with_positions
 from gustline.plans.analysis_jobs import SLIDING_MEAN_BY_KEY_SQL
 from gustline.schemas import MONTHLY_COLUMNS, READING_COLUMNS
 from gustline.sources import tables
@@ -36,11 +37,8 @@ def busiest(df: DataFrame, columns: list[str]) -> tuple:
 
 
 def _ranked(df: DataFrame, order: list) -> DataFrame:
-    """Rows in ``order`` with their 1-based position.
-
-    Used on one station's rows only, a bounded set, so a single ordered
-    partition is fine here."""
-    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Rows in ``order`` with their 1-based position, numbered across tasks."""
+    return with_positions(df, order)
 
 
 def station_day_readings(spark: SparkSession, base_dir: str, station: str | None = None,

@@ -65,3 +65,11 @@ def test_station_reads_on_busiest_station(spark, medium_dir):
     series = reads.station_moving_average(spark, medium_dir).collect()
     assert [r.position for r in series] == list(range(1, len(series) + 1))
     assert [r.event_time for r in series] == sorted(r.event_time for r in series)
+
+
+def test_positions_follow_the_order_across_partitions(spark):
+    from gustline.operators.ranking import with_positions
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
+    out = with_positions(df.repartition(7), [F.desc("v")]).collect()
+    assert sorted((r.position, r.v) for r in out) == [(i + 1, 4999 - i) for i in range(5000)]
+    assert with_positions(df.where("v < 0"), [F.col("v")]).count() == 0
