@@ -81,12 +81,22 @@ def slot_means(points: DataFrame, n: int) -> DataFrame:
     ``points`` has columns g, slot and v.  One row per (g, slot) with at
     least one point in range, so a group keeps emitting for n-1 slots after
     its last point.
+
+    Points are first summed per (g, slot) pane, which merges repeated
+    readings and bounds the rows of any group by its number of slots, not
+    its message rate; only the panes are copied into their n windows.
     """
-    copies = points.withColumn("units", exact_units(F.col("v")))
+    units = exact_units(F.col("v"))
+    panes = points.groupBy("g", "slot").agg(
+        F.try_sum(units).alias("_exact_sum"), F.count(units).alias("_exact_n"),
+        F.sum("v").alias("_double_sum"), F.count(F.lit(1)).alias("readings"))
     if n > 1:
-        copies = copies.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
-                               .alias("slot"), "v", "units")
-    return grouped_mean(copies, ["g", "slot"], units="units")
+        copies = panes.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
+                              .alias("slot"), "_exact_sum", "_exact_n", "_double_sum", "readings")
+        panes = copies.groupBy("g", "slot").agg(
+            F.try_sum("_exact_sum").alias("_exact_sum"), F.sum("_exact_n").alias("_exact_n"),
+            F.sum("_double_sum").alias("_double_sum"), F.sum("readings").alias("readings"))
+    return panes.select("g", "slot", mean_from_aggregates().alias("mean"), "readings")
 
 
 def sliding_mean(readings: DataFrame, group: Column, time: Column, value: Column,
