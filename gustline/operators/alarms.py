@@ -5,8 +5,9 @@ slide, a mean that includes the reading itself and every reading of its
 group in the last ``n`` slides.  The means come from the pane aggregate in
 ``windows``; readings meet them in one equi-join on (group, slot), whose key
 is as fine-grained as the slides, so a hot key spreads over many tasks.
-The aggregate is already hash-partitioned on the join key, so only the
-readings side is shuffled for the join.
+Readings are hash-partitioned on (group, slot) and the means come out of
+their aggregate partitioned the same way, so a sort-merge join needs no
+further shuffle; when the means are small, AQE broadcasts them instead.
 """
 
 from __future__ import annotations
@@ -50,9 +51,12 @@ def is_outlier(value: Column, mean: Column, threshold: float = 0.3,
 
 def readings_with_means(readings: DataFrame, group: Column, time: Column,
                         slide_us: int, n: int) -> DataFrame:
-    """Every reading with ``_g``, ``_slot`` and its window's ``_mean``."""
+    """Every reading with ``_g``, ``_slot`` and its window's ``_mean``.
+
+    Readings are hash-partitioned on (group, slot), the join key, which also
+    spreads the pane sums over all tasks."""
     tagged = readings.withColumn("_g", group).withColumn("_slot", slot_of(time, slide_us))
-    tagged = tagged.where(F.col("_slot").isNotNull())
+    tagged = tagged.where(F.col("_slot").isNotNull()).repartition("_g", "_slot")
     points = tagged.select(F.col("_g").alias("g"), F.col("_slot").alias("slot"),
                            F.col("temperature").alias("v"))
     means = slot_means(points, n).select(F.col("g").alias("_g"), F.col("slot").alias("_slot"),
