@@ -107,3 +107,21 @@ SELECT CAST(row_number() OVER (ORDER BY event_time) AS INTEGER) AS position,
 FROM series
 WHERE wsid = (SELECT wsid FROM busiest)
   AND event_time >= TIMESTAMP '2026-03-02 00:00:00' AND event_time < TIMESTAMP '2026-03-03 00:00:00'"""
+
+
+def station_alarm_history(spark: SparkSession, base_dir: str, station: str | None = None,
+                          window: str = "6 seconds", slide: str = "2 seconds",
+                          threshold: float = 0.3) -> DataFrame:
+    """One key's outlier alarms in time order (then by topic, partition and
+    offset), numbered; the key defaults to the one with the most alarms.
+
+    Only the key's readings are aggregated: the filter applies before the
+    window means, which depend on that key's readings alone."""
+    from gustline.operators import alarms
+    readings = ingest.parse_readings(tables.weather_messages(spark, base_dir))
+    if station is None:
+        (station,) = busiest(alarms.outlier_alarms(readings, window, slide, threshold), ["key"])
+    mine = readings.where(windows.message_group() == station)
+    rows = alarms.outlier_alarms(mine, window, slide, threshold)
+    return _ranked(rows, [F.col("event_time"), F.col("topic"), F.col("partition"), F.col("offset")]) \
+        .select("position", *rows.columns)

@@ -73,3 +73,26 @@ def test_positions_follow_the_order_across_partitions(spark):
     out = with_positions(df.repartition(7), [F.desc("v")]).collect()
     assert sorted((r.position, r.v) for r in out) == [(i + 1, 4999 - i) for i in range(5000)]
     assert with_positions(df.where("v < 0"), [F.col("v")]).count() == 0
+
+
+def test_station_alarm_history_is_that_keys_alarms(spark, medium_dir):
+    from gustline.plans import analysis_jobs
+    history = reads.station_alarm_history(spark, medium_dir).collect()
+    key = history[0].key
+    expected = analysis_jobs.outlier_alarms(spark, medium_dir).where(F.col("key") == key)
+    assert sorted((r.topic, r.partition, r.offset, r.message) for r in history) == \
+        sorted((r.topic, r.partition, r.offset, r.message) for r in expected.collect())
+    assert [r.position for r in history] == list(range(1, len(history) + 1))
+    assert [r.event_time for r in history] == sorted(r.event_time for r in history)
+
+
+def test_monthly_stats_drift_statuses(spark, medium_dir):
+    from gustline.plans import store_jobs
+    from gustline.sources import tables
+    drift = store_jobs.monthly_stats_drift(spark, medium_dir)
+    counts = {r.status: r["count"] for r in drift.groupBy("status").count().collect()}
+    assert set(counts) <= {"current", "stale", "missing", "orphan"}
+    stored = tables.monthly_summary(spark, medium_dir).count()
+    assert counts.get("current", 0) + counts.get("stale", 0) + counts.get("orphan", 0) == stored
+    recomputed = store_jobs.monthly_stats_all_months(spark, medium_dir).count()
+    assert counts.get("current", 0) + counts.get("stale", 0) + counts.get("missing", 0) == recomputed
