@@ -2,22 +2,26 @@
 
 Each reading is tested against the mean of the window that ends with its own
 slide, a mean that includes the reading itself and every reading of its
-group in the last ``n`` slides.  The means come from the pane aggregate in
-``windows``; readings meet them in one equi-join on (group, slot), whose key
-is as fine-grained as the slides, so a hot key spreads over many tasks.
-Readings are hash-partitioned on (group, slot) and the means come out of
-their aggregate partitioned the same way, so a sort-merge join needs no
-further shuffle; when the means are small, AQE broadcasts them instead.
+group in the last ``n`` slides.
+
+The mean is a range-frame window over the readings themselves, so each
+reading gets its mean without a join and the input is read and shuffled
+once.  Rows are partitioned by (group, time block), never by group alone, so
+a hot key is spread over as many tasks as it has blocks; the readings of the
+last n-1 slides of a block are copied into the next block as halo rows that
+only feed the frames there.  Each reading enters at most n frames, so the
+work stays linear however the readings are spread over keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.timeslots import (HOUR_US, observation_time, slot_end, slot_of,
-                                          utc_day)
-from gustline.operators.windows import message_group, slot_means, window_slots
+from gustline.functions.timeslots import (HOUR_US, floor_div, observation_time, slot_end,
+                                          slot_of, utc_day)
+from gustline.operators.windows import (mean_from_aggregates, mean_parts, message_group,
+                                        window_slots)
 from gustline.schemas import ALARM_COLUMNS, ALARM_TOPIC
 
 # Alarm text on the alarm topic and the console echo; numbers print as the
@@ -49,19 +53,30 @@ def is_outlier(value: Column, mean: Column, threshold: float = 0.3,
     return finite & test
 
 
+def block_slots(slide_us: int, n: int) -> int:
+    """Slides per block: at least 32 windows and at least an hour, so halo
+    copies stay a few percent of the rows."""
+    return max(32 * n, 3_600_000_000 // slide_us)
+
+
 def readings_with_means(readings: DataFrame, group: Column, time: Column,
                         slide_us: int, n: int) -> DataFrame:
-    """Every reading with ``_g``, ``_slot`` and its window's ``_mean``.
-
-    Readings are hash-partitioned on (group, slot), the join key, which also
-    spreads the pane sums over all tasks."""
-    tagged = readings.withColumn("_g", group).withColumn("_slot", slot_of(time, slide_us))
-    tagged = tagged.where(F.col("_slot").isNotNull()).repartition("_g", "_slot")
-    points = tagged.select(F.col("_g").alias("g"), F.col("_slot").alias("slot"),
-                           F.col("temperature").alias("v"))
-    means = slot_means(points, n).select(F.col("g").alias("_g"), F.col("slot").alias("_slot"),
-                                         F.col("mean").alias("_mean"))
-    return tagged.join(means, ["_g", "_slot"], "inner")
+    """Every reading with ``_g``, ``_slot`` and its window's ``_mean``."""
+    blocks = block_slots(slide_us, n)
+    tagged = (readings.withColumn("_g", group).withColumn("_slot", slot_of(time, slide_us))
+              .where(F.col("_slot").isNotNull()))
+    block = floor_div(F.col("_slot"), blocks)
+    in_halo = F.pmod(F.col("_slot"), F.lit(blocks)) >= blocks - (n - 1)
+    homes = F.array(F.struct(block.alias("block"), F.lit(False).alias("halo")),
+                    F.when(in_halo, F.struct((block + 1).alias("block"), F.lit(True).alias("halo"))))
+    placed = tagged.withColumn("_home", F.explode(homes)).where(F.col("_home").isNotNull())
+    frame = (Window.partitionBy("_g", "_home.block").orderBy("_slot")
+             .rangeBetween(-(n - 1), 0))
+    framed = placed.select("*", *[agg.over(frame).alias(name)
+                                  for name, agg in mean_parts(F.col("temperature")).items()])
+    return (framed.where(~F.col("_home.halo"))
+            .withColumn("_mean", mean_from_aggregates())
+            .drop("_home", "_exact_sum", "_exact_n", "_double_sum", "readings"))
 
 
 def _alarm_rows(joined: DataFrame, slide_us: int, threshold: float, band: str) -> DataFrame:

@@ -50,16 +50,20 @@ def exact_units(v: Column) -> Column:
     return F.when(exact, scaled.cast("long"))
 
 
-def mean_aggregates(v: Column, units: Column | None = None) -> list[Column]:
-    """Partial-aggregatable parts of an order-independent mean of ``v``.
+def mean_parts(v: Column, units: Column | None = None) -> dict[str, Column]:
+    """Named, unaliased aggregates of an order-independent mean of ``v``,
+    usable in ``agg`` or ``over`` a window.
 
     ``units`` is ``exact_units(v)``, computed once per row by callers that
     copy rows before aggregating."""
     units = exact_units(v) if units is None else units
-    return [F.try_sum(units).alias("_exact_sum"),
-            F.count(units).alias("_exact_n"),
-            F.sum(v).alias("_double_sum"),
-            F.count(F.lit(1)).alias("readings")]
+    return {"_exact_sum": F.try_sum(units), "_exact_n": F.count(units),
+            "_double_sum": F.sum(v), "readings": F.count(F.lit(1))}
+
+
+def mean_aggregates(v: Column, units: Column | None = None) -> list[Column]:
+    """Partial-aggregatable parts of an order-independent mean of ``v``."""
+    return [agg.alias(name) for name, agg in mean_parts(v, units).items()]
 
 
 def mean_from_aggregates() -> Column:
