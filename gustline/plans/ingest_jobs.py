@@ -7,8 +7,6 @@ over the tables registered as views; tests compare the two.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from gustline.plans.sinks import read_table, write_table
 from gustline.session import fresh_dir
 from gustline.sources import tables
 
-log = logging.getLogger("gustline")
-
 REJECT_COLUMNS = ["topic", "partition", "offset", "key", "value", "reason", "field"]
 
 

@@ -8,15 +8,10 @@ alone.
 
 from __future__ import annotations
 
-import logging
-import time
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("gustline")
-
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", sort_by: Sequence[str] = ()) -> None:
@@ -45,11 +40,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-@contextmanager
-def timed(label: str):
-    """Log the wall time of a job step, as the aggregator reports it."""
-    start = time.monotonic()
-    yield
-    log.info("%s: elapsed time = %.3f seconds", label, time.monotonic() - start)

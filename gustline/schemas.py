@@ -51,13 +51,6 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 # Arrival order of messages: producer time, then position.  It is total.
 ARRIVAL_ORDER = ["timestamp", "topic", "partition", "offset"]
 
-FEED_LINE_SCHEMA = T.StructType([
-    T.StructField("folder", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-])
-
 MONTHLY_COLUMNS = ["wsid", "year", "month", "high", "low", "mean",
                    "variance", "stdev", "update_time"]
 
