@@ -28,7 +28,9 @@ def feed(args) -> int:
     lines = read_feed_folder(spark, args.folder)
     target = Topics(path=args.topics, bootstrap_servers=args.bootstrap_servers)
     start = time.monotonic()
-    count = feed_jobs.publish(feed_jobs.feed_messages(lines, args.folder, args.topic, args.key), target)
+    messages = feed_jobs.feed_messages(lines, args.folder, args.topic, args.key,
+                                       writer_per_key=target.is_kafka)
+    count = feed_jobs.publish(messages, target)
     elapsed = time.monotonic() - start
     print(f"sent {count} lines in {elapsed:.1f} s ({count / max(elapsed, 1e-9):.0f} lines/s)")
     return 0

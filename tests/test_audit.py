@@ -96,3 +96,25 @@ def test_monthly_stats_drift_statuses(spark, medium_dir):
     assert counts.get("current", 0) + counts.get("stale", 0) + counts.get("orphan", 0) == stored
     recomputed = store_jobs.monthly_stats_all_months(spark, medium_dir).count()
     assert counts.get("current", 0) + counts.get("stale", 0) + counts.get("missing", 0) == recomputed
+
+
+def test_feed_order_survives_a_hot_key(spark):
+    from gustline.plans import feed_jobs
+    # Made-up feed: one key holds most lines, spread over several files.
+    rows = [("samples", f"f{f}.csv", n, f"HOT,{f},{n}") for f in range(5) for n in range(1, 201)]
+    rows += [("samples", "g.csv", n, f"K{n % 3},{n}") for n in range(1, 31)]
+    lines = spark.createDataFrame(rows, "folder string, file_name string, line_no int, line string")
+    laid_out = feed_jobs.feed_messages(lines)
+    # Small input: keep AQE from merging the range partitions into one.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        tagged = laid_out.withColumn("_part", F.spark_partition_id()).withColumn(
+            "_seq", F.monotonically_increasing_id()).collect()
+    finally:
+        spark.conf.set(key, previous)
+    hot = [r for r in tagged if r.key == "HOT"]
+    assert len({r._part for r in hot}) > 1
+    order = [(r.file_name, r.line_no) for r in sorted(hot, key=lambda r: r._seq)]
+    assert order == sorted(order)
