@@ -122,3 +122,14 @@ def test_store_merge_is_idempotent(spark, small_dir):
     assert first == second
     topic_keys = store_jobs.raw_upsert(spark, small_dir).select(*READING_KEY).distinct().count()
     assert read_table(spark, path).where("source = 'topic'").count() == topic_keys
+
+
+def test_monthly_stats_all_months_matches_sql_where_untied(spark, medium_dir):
+    got = store_jobs.monthly_stats_all_months(spark, medium_dir).select(*MONTHLY_VALUES)
+    tied = duckdb_result(medium_dir, store_jobs.TIED_LOG_KEYS_SQL)
+    tied_months = {(r[0], r[2], r[3]) for r in tied.rows}
+    expected = duckdb_result(medium_dir, store_jobs.MONTHLY_STATS_FROM_LOG_SQL)
+    expected.rows = [r for r in expected.rows if (r[0], r[1], r[2]) not in tied_months]
+    tied_df = spark.createDataFrame(sorted(tied_months) or [("", 0, 0)], "wsid string, year int, month int")
+    untied = got.join(tied_df, ["wsid", "year", "month"], "left_anti")
+    assert_same_rows(untied, expected, ["wsid", "year", "month"], rel=1e-7)
