@@ -59,6 +59,7 @@ def _points(spark, spec):
             .withColumn("offset", F.monotonically_increasing_id()))
 
 
+# Made-up readings per key and slide.
 GOLDEN = {
     "A": {0: [10, 10], 1: [10], 2: [20], 5: [12]},   # spike, then a gap
     "B": {0: [-10], 1: [-10]},                         # negative mean

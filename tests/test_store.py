@@ -83,6 +83,7 @@ def test_monthly_table_merge_touches_one_month(spark, small_dir):
 
 
 def test_golden_monthly_statistics(spark):
+    # Made-up temperatures of four stations in one month.
     rows = [("A", 2008, 3, float(t)) for t in (2, 4, 4, 4, 5, 5, 7, 9)] + [("B", 2008, 3, -3.0)]
     rows += [("N", 2008, 3, 1.0), ("N", 2008, 3, float("nan")), ("Z", 2008, 3, None)]
     df = spark.createDataFrame(rows, "wsid string, year int, month int, temperature double")
@@ -94,6 +95,7 @@ def test_golden_monthly_statistics(spark):
 
 
 def test_golden_upsert_overwrites_earlier_write(spark):
+    # Made-up writes of one station-hour under two date spellings.
     t0 = datetime.datetime(2008, 3, 1, 0, 0)
     rows = [("A", "2008-03-01", 2008, 3, 1, 0, 99.0, t0),
             ("A", "2008-03-01", 2008, 3, 1, 0, 2.0, t0 + datetime.timedelta(hours=1)),
