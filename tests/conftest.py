@@ -46,3 +46,8 @@ def spark():
 os.environ["TZ"] = "UTC"
 if hasattr(__import__("time"), "tzset"):
     __import__("time").tzset()
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")

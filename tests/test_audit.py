@@ -118,3 +118,11 @@ def test_feed_order_survives_a_hot_key(spark):
     assert len({r._part for r in hot}) > 1
     order = [(r.file_name, r.line_no) for r in sorted(hot, key=lambda r: r._seq)]
     assert order == sorted(order)
+
+
+def test_date_spelling_conflicts_where_they_occur(spark, large_dir):
+    # sf0.01 happens to hold no conflicting spellings; sf0.1 holds some.
+    got = audit_jobs.date_spelling_conflicts(spark, large_dir)
+    expected = duckdb_result(large_dir, audit_jobs.DATE_SPELLINGS_PER_HOUR_SQL)
+    assert len(expected) > 0
+    assert_same_rows(got, expected, ["wsid", "year", "month", "day", "hour"])
