@@ -1,10 +1,10 @@
 """Sliding and tumbling means per key.
 
-A window of ``n`` slides is computed pane by pane ("no pane, no gain"): each
-reading is copied into the ``n`` windows that contain it and the copies are
-averaged per (group, window) with a partial-then-final aggregate.  The map
-side combines copies before the shuffle, so a hot key costs one buffer per
-(key, window) per task and is spread over as many reducers as it has
+A window of ``n`` slides is computed pane by pane ("no pane, no gain"):
+readings are summed per (group, slide) pane, each pane is copied into the
+``n`` windows that contain it, and the copies are combined per (group,
+window) with a partial-then-final aggregate.  A hot key costs one row per
+pane, not per reading, and is spread over as many reducers as it has
 windows.  Each reading weighs one; a NaN makes its windows' means NaN.
 """
 
@@ -33,9 +33,10 @@ def window_slots(window: str | int, slide: str | int) -> tuple[int, int]:
 
 
 # Values with at most six decimals and magnitude below 1e7 are summed exactly
-# as integers of micro-units, so a window's mean is the correctly rounded
-# mean whatever the order or grouping of its readings.  Windows holding any
-# other value (NaN, infinities, extreme magnitudes) use the double sum.
+# as integers of micro-units, so a window's mean does not depend on the order
+# or grouping of its readings (and is correctly rounded while the sum stays
+# below 2^53 micro-units).  Windows holding any other value (NaN, infinities,
+# extreme magnitudes) use the double sum.
 MEAN_SCALE = 1_000_000
 MEAN_EXACT_LIMIT = 1e7
 
