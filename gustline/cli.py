@@ -49,8 +49,9 @@ def analyze(args) -> int:
                                          threshold=args.threshold, band=args.band,
                                          watermark_delay=args.watermark_delay)
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.trigger}
+    publish = Topics(bootstrap_servers=args.bootstrap_servers) if args.bootstrap_servers else None
     running = analyzer.run_analyzer(messages, analyzer.AnalyzerPaths(args.out), settings, trigger,
-                                    args.state_partitions)
+                                    args.state_partitions, publish)
     if not args.drain:
         spark.streams.awaitAnyTermination()
     for query in running.values():
