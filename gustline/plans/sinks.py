@@ -17,11 +17,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet.
 
-    ``sort_by`` sorts rows within each task before writing, which keeps one
-    open writer per task and gives each file tight min/max statistics on the
-    sort columns, so point reads (one station, one month) skip most files.
+    ``sort_by`` (leading with the partition columns, then finer ones) lays
+    rows out before writing: range-partitioned on those columns, each task
+    writes a contiguous run into one or two partition folders, so the file
+    count follows the task count rather than tasks x partitions, and sorted
+    within tasks, each file has tight min/max statistics, so point reads
+    (one station, one month) skip most files.  The finer columns split a
+    large partition folder over several tasks.
     """
     if sort_by:
+        if partition_by:
+            df = df.repartitionByRange(*sort_by)
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
