@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import audit, ingest, upsert
-from gustline.plans.reference_sql import PARSED_MESSAGES, UPSERTED_READINGS, annotated_sql
+from gustline.plans.duckdb_sql import PARSED_MESSAGES, UPSERTED_READINGS, annotated_sql
 from gustline.sources import tables
 
 

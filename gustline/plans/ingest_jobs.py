@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.wire import STANDARD_LAYOUT, WIDE_LAYOUT
 from gustline.operators import ingest
-from gustline.plans.reference_sql import (MESSAGE_ID_COLS, PARSED_MESSAGES, READING_COLS,
+from gustline.plans.duckdb_sql import (MESSAGE_ID_COLS, PARSED_MESSAGES, READING_COLS,
                                           annotated_sql)
 from gustline.plans.sinks import read_table, write_table
 from gustline.session import fresh_dir
