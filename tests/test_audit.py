@@ -126,3 +126,17 @@ def test_date_spelling_conflicts_where_they_occur(spark, large_dir):
     expected = duckdb_result(large_dir, audit_jobs.DATE_SPELLINGS_PER_HOUR_SQL)
     assert len(expected) > 0
     assert_same_rows(got, expected, ["wsid", "year", "month", "day", "hour"])
+
+
+def test_feed_publish_keeps_each_keys_line_order(spark, medium_dir):
+    from gustline.plans import feed_jobs
+    from gustline.session import fresh_dir
+    path = fresh_dir(spark, "feed-order")
+    feed_jobs.feed_publish(spark, medium_dir, topic_path=path).count()
+    sent = (spark.read.parquet(path)
+            .select("key", "file_name", "line_no", "_metadata.file_name", "_metadata.row_index")
+            .toDF("key", "file_name", "line_no", "part", "row").collect())
+    by_key = {}
+    for r in sorted(sent, key=lambda r: (r.part, r.row)):
+        by_key.setdefault(r.key, []).append((r.file_name, r.line_no))
+    assert by_key and all(lines == sorted(lines) for lines in by_key.values())
