@@ -88,3 +88,9 @@ def test_golden_alarm_bands(spark):
 def test_nan_never_alarms(spark):
     df = _points(spark, {"N": {0: [1.0, float("nan")]}})
     assert alarms.outlier_alarms(df).count() == 0
+
+
+def test_alarm_publish_matches_sql(spark, medium_dir):
+    got = jobs.alarm_publish(spark, medium_dir, echo=False)
+    expected = duckdb_result(medium_dir, jobs.PUBLISHED_ALARMS_SQL)
+    assert_same_rows(got, expected, ["source_topic", "source_partition", "source_offset"])
