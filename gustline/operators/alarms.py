@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.timeslots import (HOUR_US, floor_div, observation_time, slot_end,
                                           slot_of, utc_day)
-from gustline.operators.windows import (mean_from_aggregates, mean_parts, message_group,
-                                        window_slots)
+from gustline.operators.windows import (block_slots, mean_from_aggregates, mean_parts,
+                                        message_group, window_slots)
 from gustline.schemas import ALARM_COLUMNS, ALARM_TOPIC
 
 # Alarm text on the alarm topic and the console echo; numbers print as the
@@ -53,12 +53,6 @@ def is_outlier(value: Column, mean: Column, threshold: float = 0.3,
     return finite & test
 
 
-def block_slots(slide_us: int, n: int) -> int:
-    """Slides per block: at least 32 windows and at least an hour, so halo
-    copies stay a few percent of the rows."""
-    return max(32 * n, 3_600_000_000 // slide_us)
-
-
 def readings_with_means(readings: DataFrame, group: Column, time: Column,
                         slide_us: int, n: int) -> DataFrame:
     """Every reading with ``_g``, ``_slot`` and its window's ``_mean``."""

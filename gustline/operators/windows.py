@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.timeslots import (HOUR_US, observation_time, parse_duration_us,
-                                          slot_end, slot_of)
+from gustline.functions.timeslots import (HOUR_US, floor_div, observation_time,
+                                          parse_duration_us, slot_end, slot_of)
 
 
 def message_group() -> Column:
@@ -80,7 +80,12 @@ def grouped_mean(df: DataFrame, group: list[str], v: str = "v", units: str | Non
             .select(*group, mean_from_aggregates().alias("mean"), "readings"))
 
 
-def slot_means(points: DataFrame, n: int) -> DataFrame:
+def block_slots(slide_us: int, n: int) -> int:
+    """Slides per time block: at least 32 windows and at least an hour."""
+    return max(32 * n, 3_600_000_000 // slide_us)
+
+
+def slot_means(points: DataFrame, n: int, blocks: int | None = None) -> DataFrame:
     """Mean and count per (g, slot) over slots ``slot-n+1 .. slot``.
 
     ``points`` has columns g, slot and v.  One row per (g, slot) with at
@@ -90,9 +95,20 @@ def slot_means(points: DataFrame, n: int) -> DataFrame:
     Points are first summed per (g, slot) pane, which merges repeated
     readings and bounds the rows of any group by its number of slots, not
     its message rate; only the panes are copied into their n windows.
+
+    With ``blocks``, points are partitioned by (g, time block of ``blocks``
+    slots) before the panes are summed, so each task holds runs of
+    consecutive slots of a group and the n copies of neighbouring panes
+    combine before the next shuffle; the blocks also split a hot group
+    over tasks by time.
     """
     units = exact_units(F.col("v"))
-    panes = points.groupBy("g", "slot").agg(
+    keys = ["g", "slot"]
+    if blocks:
+        points = (points.withColumn("_block", floor_div(F.col("slot"), blocks))
+                  .repartition("g", "_block"))
+        keys = ["g", "_block", "slot"]
+    panes = points.groupBy(*keys).agg(
         F.try_sum(units).alias("_exact_sum"), F.count(units).alias("_exact_n"),
         F.sum("v").alias("_double_sum"), F.count(F.lit(1)).alias("readings"))
     if n > 1:
@@ -115,7 +131,7 @@ def sliding_mean(readings: DataFrame, group: Column, time: Column, value: Column
     slide_us, n = window_slots(window, slide)
     points = readings.select(group.alias("g"), slot_of(time, slide_us).alias("slot"),
                              value.alias("v"))
-    means = slot_means(points.where(F.col("slot").isNotNull()), n)
+    means = slot_means(points.where(F.col("slot").isNotNull()), n, block_slots(slide_us, n))
     return means.select(F.col("g").alias("wsid"), slot_end(F.col("slot"), slide_us).alias("event_time"),
                         F.col("mean").alias(value_name), "readings")
 
