@@ -50,3 +50,33 @@ def test_aggregate_command_validates_arguments():
         cli.main(["aggregate", "2025", "--tables", "/nonexistent", "--table", "/nonexistent"])
     with pytest.raises(ValueError):
         cli.main(["aggregate", "2025", "March", "--tables", "/nonexistent", "--table", "/nonexistent"])
+
+
+def test_feed_and_analyze_commands(spark, capsys):
+    import datetime
+
+    from gustline.schemas import MESSAGE_SCHEMA
+    from gustline.streaming import analyzer
+    root = local_path(fresh_dir(spark, "cli-test"))
+    folder = os.path.join(root, "samples")
+    os.makedirs(folder)
+    # Made-up feed file of one station.
+    with open(os.path.join(folder, "s.csv"), "w", encoding="utf-8") as handle:
+        handle.write("S1,2024,01,01,00,1.0,0,1000,10,1,1,0,0\nS1,2024,01,01,01,9.0,0,1000,10,1,1,0,0\n")
+    assert cli.main(["feed", "--folder", folder, "--topics", os.path.join(root, "topics")]) == 0
+    assert "sent 2 lines" in capsys.readouterr().out
+
+    # Made-up messages: a spike against a steady mean, then the end marker.
+    t0 = datetime.datetime(2026, 3, 2)
+    rows = [("S", f"S,2026,03,02,00,{v},0,1000,10,1,1,0,0", "weather.rawdata", 0, i,
+             t0 + datetime.timedelta(seconds=i)) for i, v in enumerate([10.0, 10.0, 10.0, 40.0])]
+    rows.append((None, None, analyzer.END_OF_STREAM_TOPIC, 0, 0, t0 + datetime.timedelta(days=3)))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "log", "b0"))
+    out = os.path.join(root, "out")
+    assert cli.main(["analyze", "--messages", os.path.join(root, "log"), "--out", out, "--drain",
+                     "--state-partitions", "2"]) == 0
+    from gustline.operators import alarms, ingest
+    found = sorted(tuple(r) for r in analyzer.read_alarms(spark, analyzer.AnalyzerPaths(out)).collect())
+    batch = ingest.parse_readings(spark.createDataFrame(rows[:-1], MESSAGE_SCHEMA))
+    expected = sorted(tuple(r) for r in alarms.outlier_alarms(batch).collect())
+    assert found == expected and 40.0 in [r[6] for r in found]
