@@ -102,3 +102,33 @@ SELECT topic, reason, field, count(*) AS messages, count(DISTINCT key) AS keys,
 FROM ({annotated_sql('weather_messages', 'value')})
 WHERE reason IS NOT NULL
 GROUP BY topic, reason, field"""
+
+
+def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined messages re-parsed after a parser change: per topic,
+    reason and failing field, how many messages the lenient parse (blank or
+    missing six-hour precipitation read as 0.0) turns into readings.
+
+    Each message is annotated under both rules in one pass; the grouping is a
+    partial-then-final aggregate."""
+    messages = tables.weather_messages(spark, base_dir)
+    strict = ingest.annotate_lines(messages.select("topic", "partition", "offset", "key", "value"))
+    rejected = strict.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "key", "value", "reason", "field")
+    lenient = ingest.annotate_lines(rejected.withColumnRenamed("reason", "_strict_reason")
+                                    .withColumnRenamed("field", "_strict_field"),
+                                    default_six_hour=True)
+    return (lenient.groupBy(F.col("topic"), F.col("_strict_reason").alias("reason"),
+                            F.col("_strict_field").alias("field"))
+            .agg(F.count(F.lit(1)).alias("rejected"),
+                 F.count(F.when(F.col("reason").isNull(), 1)).alias("recovered")))
+
+
+QUARANTINE_REPLAY_SQL = f"""
+SELECT s.topic, s.reason, s.field, count(*) AS rejected,
+       count(*) FILTER (WHERE l.reason IS NULL) AS recovered
+FROM ({annotated_sql('weather_messages', 'value')}) s
+JOIN ({annotated_sql('weather_messages', 'value', STANDARD_LAYOUT, default_six_hour=True)}) l
+  ON s.topic = l.topic AND s."partition" = l."partition" AND s."offset" = l."offset"
+WHERE s.reason IS NOT NULL
+GROUP BY s.topic, s.reason, s.field"""
