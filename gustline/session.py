@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles (a few MB after partial aggregation) still feed
+    # CPU-heavy stages such as window copies; a lower floor keeps AQE from
+    # merging them into one or two tasks.  Large shuffles are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     # Window and join state of the streaming analyzer lives in RocksDB, off
