@@ -105,7 +105,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
             chain = [p for s in range(length) for p in segments[(ring + s) % count]]
             held = held & (_differences("a", "b", chain) <= length * max_bits // count)
         chains = chains | held
-    return (index.join(probe, ["ring", "key"])
+    # Both sides are many times the table they come from, whose size would
+    # otherwise have the planner broadcast one.
+    return (index.join(probe.hint("merge"), ["ring", "key"])
             .where(((F.col("change") > 0) | (F.col("a") < F.col("b"))) & chains
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
