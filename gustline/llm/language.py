@@ -88,35 +88,37 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self.model, self.unseen = model, {}
 
-    def word(self, word: str) -> np.ndarray:
-        known = self.model.words.get(word)
-        if known is not None:
-            return self.model.scores[known]
-        found = self.unseen.get(word)
-        if found is None:
-            found = self._back_off(word)
-            if len(self.unseen) > 100_000:
-                self.unseen.clear()
-            self.unseen[word] = found
-        return found
-
-    def _back_off(self, word: str) -> np.ndarray:
+    def _back_off(self, word: str) -> list[int]:
+        """The rows of the word's known n-grams, of the longest length with any."""
         padded, grams = f" {word[:64]} ", self.model.grams
-        for n in range(LONGEST_GRAM, 0, -1):
+        for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             known = [grams[g] for i in range(len(padded) - n + 1)
                      if (g := padded[i:i + n]) in grams and g != " "]
             if known:
-                return self.model.scores[known].mean(0)
-        return np.zeros(len(self.model.languages))
+                return known
+        return []
 
     def text(self, text: str | None) -> tuple[str, float]:
         """The language and its probability; ``und`` and 0 without a letter."""
         counts = Counter(WORD.findall((text or "").lower()))
         if not self.model.languages or not any(c.isalpha() for word in counts for c in word):
             return UNKNOWN, 0.0
-        total = np.zeros(len(self.model.languages))
+        rows, weights = [], []
+        known, unseen = self.model.words, self.unseen
         for word, n in counts.items():
-            total += n * self.word(word)
+            row = known.get(word)
+            if row is not None:
+                rows.append(row)
+                weights.append(n)
+                continue
+            found = unseen.get(word)
+            if found is None:
+                if len(unseen) >= 200_000:
+                    unseen.clear()
+                found = unseen[word] = self._back_off(word)
+            rows += found
+            weights += [n / len(found)] * len(found) if found else []
+        total = np.array(weights) @ self.model.scores[np.array(rows, np.int64)]
         odds = np.exp(total - total.max())
         best = int(total.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
