@@ -10,13 +10,14 @@ the boundary records: which tokens of which document stand where.
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gustline.llm.tables import documents, written
 
@@ -28,20 +29,42 @@ class WordTokens(dict):
     """Token ids, as little-endian 32-bit integers, of words between white space.
 
     For tokenizers that never join text across white space, so that a text's
-    ids are its words' ids in turn.  Words are remembered up to ``most`` of
-    them.  A full stop or comma after a letter is a token of its own there, so
-    such words are put together from the word and the mark.
+    ids are its words' ids in turn.  Words are remembered, up to ``most`` of
+    them.  Where the tokenizer leaves plain letters as they are but for their
+    case, its model alone gives their ids, at a fraction of the cost.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        # The letters up to U+00FF, as a byte-level vocabulary spells them.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {c: spell(chr(c))[0][0] for c in range(0x80, 0x100)}
+        self.plain = all(self._whole(w) == self._letters(w)
+                         for w in ("The", "quick", "FOXES", "x", "Über", "ÉCOLE", "niño"))
+
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(
+            word.lower().translate(self.spelled))]
+
+    def _is_plain(self, word: str) -> bool:
+        return self.plain and word.isalpha() and max(word) < "\u0100"
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".," and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids,
-                       "<u4").tobytes()
+        text = word.decode()
+        if self._is_plain(text):
+            found = self._letters(text)
+        elif text[-1] in ".," and self._is_plain(text[:-1]):
+            # A full stop or comma after a letter is a token of its own.
+            return self._kept(word, self[word[:-1]] + self[word[-1:]])
+        else:
+            found = self._whole(text)
+        return self._kept(word, struct.pack(f"<{len(found)}I", *found))
+
+    def _kept(self, word: bytes, ids: bytes) -> bytes:
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
