@@ -54,6 +54,17 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:])
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values the sorted array ``ordered`` holds."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.searchsorted(ordered, values).clip(max=len(ordered) - 1)] == values
+
+
+def _hashes(table: pa.Table) -> np.ndarray:
+    return np.sort(table["hash"].to_numpy().view(np.uint64))
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, sort_keys=[("id", "ascending"),
                                                         ("text", "ascending")]))
@@ -66,7 +77,7 @@ def _split(text: pa.Scalar) -> list[bytes]:
 def _reported(block: pa.Table, survivors: np.ndarray | None, size: int, window: int,
               shortest: int) -> pa.Table:
     """The hashes of ``size`` words that stand for the block's windows, of those
-    windows whose hash at half the size is among ``survivors``."""
+    windows whose hash at half the size is among the sorted ``survivors``."""
     block = _ordered(block)
     found, owners = [], []
     for row, text in enumerate(block["text"]):
@@ -79,7 +90,7 @@ def _reported(block: pa.Table, survivors: np.ndarray | None, size: int, window:
         if survivors is not None:
             half = _sliding(np.minimum, window_hashes(words, size // 2, shortest),
                             window - size // 2 + 1)
-            least = np.where(np.isin(half, survivors), least, np.uint64(0))
+            least = np.where(_among(half, survivors), least, np.uint64(0))
         pad = np.zeros(width - 1, np.uint64)
         standing = _sliding(np.maximum, np.concatenate([pad, least, pad]), width) == hashes
         found.append(hashes[standing])
@@ -95,14 +106,14 @@ def _reported(block: pa.Table, survivors: np.ndarray | None, size: int, window:
 
 def _without_repeats(block: pa.Table, earlier: np.ndarray, window: int, shortest: int) -> pa.Table:
     """The block's documents without the words of windows that start earlier
-    in the block, or whose hash is among ``earlier``."""
+    in the block, or whose hash is among the sorted ``earlier``."""
     block = _ordered(block)
     texts = [_split(text) for text in block["text"]]
     hashes = [window_hashes(words, window, shortest) for words in texts]
     joined = np.concatenate([*hashes, np.empty(0, np.uint64)])
     repeated = np.ones(len(joined), bool)
     repeated[np.unique(joined, return_index=True)[1]] = False
-    repeated |= np.isin(joined, earlier)
+    repeated |= _among(joined, earlier)
     kept, counts, at = [], [], 0
     for words, own in zip(texts, hashes):
         # +1 where a repeated window starts, -1 after its last word.
@@ -146,7 +157,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
 
     def next_level(level: int):
         def extended(block: pa.Table, survivors: pa.Table) -> pa.Table:
-            return _reported(block, survivors["hash"].to_numpy().view(np.uint64), level, window,
+            return _reported(block, _hashes(survivors), level, window,
                              shortest)
         return extended
 
@@ -161,7 +172,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
                .select("block", "hash"))
 
     def cleaned(block: pa.Table, seen: pa.Table) -> pa.Table:
-        return _without_repeats(block, seen["hash"].to_numpy().view(np.uint64), window, shortest)
+        return _without_repeats(block, _hashes(seen), window, shortest)
 
     return dealt.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(
         cleaned, f"id {id_type}, n_words long, n_removed long, kept_text string"
