@@ -68,7 +68,7 @@ def aggregate(args) -> int:
     rows = store_jobs.monthly_aggregate(spark, args.tables, year, month, table_path=args.table)
     stations = rows.count()
     print(f"{stations} stations for {year:04d}-{month:02d}; "
-          f"elapsed time = {time.monotonic() - start:.1f} seconds")
+          f"written after {time.monotonic() - start:.1f} s")
     return 0
 
 

@@ -23,8 +23,9 @@ INT_SYNTAX = r"[+-]?[0-9]+"
 # An int of at most nine significant digits, which always fits in 32 bits.
 SHORT_INT_SYNTAX = r"[+-]?0*[0-9]{1,9}"
 # Blanks (code points up to U+0020) around an optional sign and a decimal or
-# exponent number, NaN or Infinity.
-DOUBLE_SYNTAX = (r"[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+[.]?[0-9]*|[.][0-9]+)"
+# exponent number, NaN or Infinity.  Each text matches in one way only, so a
+# bad line fails at once.
+DOUBLE_SYNTAX = (r"[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
                  r"(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*")
 TEXT_SYNTAX = r"[^,]*"
 

@@ -42,12 +42,12 @@ MEAN_EXACT_LIMIT = 1e7
 
 
 def exact_units(v: Column) -> Column:
-    """``v`` in integer micro-units when that is exact, else null.
+    """``v`` in integer micro-units when they give back ``v`` itself, else null.
 
     ``rint`` rather than ``round``: Spark rounds doubles through BigDecimal,
     which is far slower, and either serves to test exactness."""
     scaled = F.rint(v * MEAN_SCALE)
-    exact = (F.abs(v) < MEAN_EXACT_LIMIT) & (F.abs(v * MEAN_SCALE - scaled) < 1e-3)
+    exact = (F.abs(v) < MEAN_EXACT_LIMIT) & (scaled / MEAN_SCALE == v)
     return F.when(exact, scaled.cast("long"))
 
 

@@ -41,7 +41,7 @@ def parse_readings_wide_layout(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine(rejects: DataFrame, path: str) -> DataFrame:
     """Write rejected messages to the quarantine table and read it back."""
     write_table(rejects, path, partition_by=["topic"])
-    return read_table(rejects.sparkSession, path)
+    return read_table(rejects.sparkSession, path, schema=rejects.schema)
 
 
 def parse_rejects(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ Only when the setting is absent (a laptop, a unit test) do we pick one.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,13 +63,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    If neither is set, fall back to a folder beside the session's warehouse,
-    which is also cluster-shared storage, and register it as the checkpoint
-    folder so that ``DataFrame.checkpoint()`` works.
+    If neither is set, a local session gets a folder beside its warehouse,
+    registered so that ``DataFrame.checkpoint()`` works; on a cluster that
+    folder may be any machine's own disk, so there it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_gustline_work"
