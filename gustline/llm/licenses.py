@@ -50,8 +50,17 @@ def template_words(template: str) -> set[str]:
     return set(re.findall(WORD, template.translate(str.maketrans(UPPER, LOWER))))
 
 
+def _lower(text: Column) -> Column:
+    """``text`` in lower case, for comparison with ASCII words.
+
+    The Kelvin sign and the dotted capital I, whose lower case has ASCII
+    letters, give way to another letter first, so only A-Z become a-z."""
+    return F.lower(F.replace(F.replace(text, F.lit("\u212a"), F.lit("\u212b")),
+                             F.lit("\u0130"), F.lit("\u212b")))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
 def _text_array(words: list[str]) -> Column:
@@ -65,12 +74,12 @@ def lines_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     at least ``threshold`` of a template's distinct words, for each template."""
     wanted = {t: words for t in templates if (words := template_words(t))}
     vocabulary = sorted(set().union(*wanted.values()))
-    lines = docs.select(F.col(id_col).alias("id"),
-                        F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
+    texts = docs.select(F.col(id_col).alias("id"), _lower(F.col(text_col)).alias("text"))
 
-    # One count per template word reaches the driver.
+    # In how many documents each template word stands: one count per word
+    # reaches the driver.
     counted = {row["word"]: row["count"] for row in (
-        lines.select(F.explode(F.array_intersect(_words(F.col("line")), _text_array(vocabulary)))
+        texts.select(F.explode(F.array_intersect(_words(F.col("text")), _text_array(vocabulary)))
                      .alias("word")).groupBy("word").count().collect())}
     order = sorted(vocabulary, key=lambda w: (counted.get(w, 0), w))
     prefixes = []
@@ -82,15 +91,20 @@ def lines_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     index = docs.sparkSession.createDataFrame(
         prefixes, "template string, label string, template_words array<string>, needed int,"
                   " template_place int, word string")
-    fewest = min((row[3] for row in prefixes), default=1)
-    held = (lines.select("id", "line_no", F.array_intersect(_text_array(order), _words(F.col("line")))
-                         .alias("words"))
-            .where(F.size("words") >= fewest)
+    # Only lines with a word of some template's prefix are taken apart.
+    rare = "|".join(sorted({re.escape(row[5]) for row in prefixes})) or r"(?!)"
+    has_rare = f"(?<![^{NO_WORD}])(?:{rare})(?![^{NO_WORD}])"
+    held = (texts.where(F.col("text").rlike(has_rare))
+            .select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .where(F.col("line").rlike(has_rare))
+            .select("id", "line_no", F.array_intersect(_text_array(order), _words(F.col("line")))
+                    .alias("words"))
             .select("id", "line_no", "words", F.posexplode("words").alias("place", "word")))
     left = F.least(F.size("template_words") - F.col("template_place"),
                    F.size("words") - F.col("place"))
     shared = F.size(F.array_intersect("template_words", "words"))
-    return (held.join(index, "word").where(left >= F.col("needed"))
+    # The index has a few rows for each template, however large the corpus is.
+    return (held.join(F.broadcast(index), "word").where(left >= F.col("needed"))
             .where(shared >= F.col("needed"))
             .select("id", "line_no", "template", "label",
                     (shared / F.size("template_words")).alias("containment")).distinct())
@@ -122,11 +136,12 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     comma-joined; ``score``, the best template containment, or 1 with a phrase.
     A null text counts as empty.  Rows that share an id share template labels.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     gap = f"[{NO_WORD}]+"
-    some = "(?i)" + "|".join(gap.join(map(re.escape, phrase.split())) for phrase in phrases)
-    read = docs.select(F.col(id_col).alias("id"),
-                       F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+    some = "|".join(gap.join(map(re.escape, phrase.split())) for phrase in phrases)
+    texts = docs.select(F.col(id_col).alias("id"),
+                        _lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    text = F.col("text")
+    read = texts.select("id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                        F.when(text.rlike(some), _words(text))
                        .otherwise(F.array().cast("array<string>")).alias("words"))
     found = F.flatten(F.array(*[_labelled(phrase_places(F.col("words"), phrase), label)
