@@ -117,6 +117,19 @@ def alarm_counts(readings: DataFrame, window: str = "6 seconds", slide: str = "2
     return counts.withColumn("alarm_rate", F.col("alarms") / F.col("readings"))
 
 
+def norm_alarms(readings: DataFrame, norms: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings more than ``deviations`` standard deviations off their
+    station's mean of that month, as ``norms`` has it; readings without a
+    norm are left out and NaN never alarms."""
+    norms = norms.select("wsid", "year", "month", "mean", "stdev").dropna(subset=["mean", "stdev"])
+    value, low = F.col("temperature"), F.col("mean") - deviations * F.col("stdev")
+    above = ~F.isnan(value) & (value > F.col("mean") + deviations * F.col("stdev"))
+    return (readings.join(norms, ["wsid", "year", "month"])
+            .where(above | (~F.isnan(low) & (value < low)))
+            .select("topic", "partition", "offset", "wsid", "year", "month", "temperature",
+                    "mean", "stdev"))
+
+
 def alarm_messages(alarms: DataFrame) -> DataFrame:
     """Alarm rows as keyless messages for the alarm topic, with the console
     echo in its own wording."""

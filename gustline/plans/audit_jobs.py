@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import audit, ingest, upsert
+from gustline.operators import audit, ingest, runs, upsert
 from gustline.plans.duckdb_sql import PARSED_MESSAGES, UPSERTED_READINGS, annotated_sql
 from gustline.sources import tables
 
@@ -59,6 +59,11 @@ def feed_file_summary(spark: SparkSession, base_dir: str, folder: str = "samples
     return audit.feed_file_summary(annotated, folder)
 
 
+def station_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each station was silent between two hours with stored readings."""
+    return runs.station_outages(tables.reading_log(spark, base_dir))
+
+
 # DuckDB statements of the same results.
 
 REPEATED_LINES_SQL = """
@@ -86,6 +91,14 @@ FROM parsed WHERE key IS NOT NULL AND key <> wsid GROUP BY key, wsid"""
 _VALID_HOUR = """(month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 AND day >= 1
   AND day <= day(last_day(make_date(year, month, 1))))"""
 
+SILENT_HOURS_SQL = f"""WITH
+reported AS (SELECT DISTINCT wsid, epoch_us(make_timestamp(year, month, day, hour, 0, 0)) // 3600000000 AS h
+             FROM reading_log WHERE {_VALID_HOUR}),
+pairs AS (SELECT *, lead(h) OVER (PARTITION BY wsid ORDER BY h) AS following FROM reported)
+SELECT wsid, make_timestamp((h + 1) * 3600000000) AS first_missing,
+       make_timestamp((following - 1) * 3600000000) AS last_missing, following - h - 1 AS missing_hours
+FROM pairs WHERE following > h + 1"""
+
 HOURS_COVERED_PER_MONTH_SQL = f"""WITH {PARSED_MESSAGES}, {UPSERTED_READINGS}
 SELECT wsid, year, month, count(DISTINCT (day, hour)) AS hours_reported,
        CAST(day(last_day(make_date(year, month, 1))) * 24 AS INTEGER) AS hours_in_month,

@@ -26,6 +26,8 @@ CASES = [
     (jobs.outlier_alarms_magnitude, jobs.MAGNITUDE_BAND_ALARMS_SQL, ALARM_KEY, ALARM_VALUES),
     (jobs.outlier_alarms_hourly, jobs.HOURLY_ALARMS_SQL, ALARM_KEY, ALARM_VALUES),
     (jobs.alarm_counts, jobs.DAILY_ALARM_COUNTS_SQL, ["key", "day"], None),
+    (jobs.alarm_episodes, jobs.ALARM_EPISODES_SQL, ["key", "start_time"], None),
+    (jobs.monthly_norm_alarms, jobs.MONTHLY_NORM_ALARMS_SQL, ALARM_KEY, None),
 ]
 
 

@@ -18,7 +18,8 @@ CASES = [
      ["wsid", "year", "month", "day", "hour"]),
     (audit_jobs.key_wsid_mismatch, audit_jobs.KEY_STATION_MISMATCH_SQL, ["key", "wsid"]),
     (audit_jobs.station_coverage, audit_jobs.HOURS_COVERED_PER_MONTH_SQL, ["wsid", "year", "month"]),
-    (audit_jobs.out_of_order_readings, audit_jobs.LATE_ARRIVALS_PER_STATION_SQL, ["wsid"]),
+    (audit_jobs.station_outages, audit_jobs.SILENT_HOURS_SQL, ["wsid", "first_missing"]),
+    (audit_jobs.out_of_order_readings,audit_jobs.LATE_ARRIVALS_PER_STATION_SQL, ["wsid"]),
     (audit_jobs.partition_load, audit_jobs.PARTITION_LOAD_SQL, ["topic", "partition"]),
     (audit_jobs.feed_rate, audit_jobs.MESSAGES_PER_SECOND_SQL, ["topic", "second"]),
     (audit_jobs.feed_file_summary, audit_jobs.FEED_FILES_SQL, ["folder", "file_name"]),
