@@ -1,8 +1,8 @@
 """Command lines of the three applications: feeder, analyzer, aggregator.
 
     python -m gustline feed --folder samples --topics /data/topics [--key K] [--topic T]
-    python -m gustline analyze --messages /data/topics/topic=weather.rawdata --out /data/analyzer
-    python -m gustline aggregate 2008 3 --tables /data/tables --table /data/monthly
+    python -m gustline analyze --messages /data/topics --out /data/analyzer
+    python -m gustline aggregate 2008 3 --analyzed /data/analyzer --table /data/monthly
 """
 
 from __future__ import annotations
@@ -45,9 +45,10 @@ def analyze(args) -> int:
             spark, args.subscribe.split(","), args.max_per_trigger)
     else:
         messages = analyzer.message_stream(spark, args.messages, args.max_files_per_trigger)
+    delay = args.watermark_delay or ("1 day" if args.drain else "10 seconds")
     settings = analyzer.AnalyzerSettings(window=args.window, slide=args.slide,
                                          threshold=args.threshold, band=args.band,
-                                         watermark_delay=args.watermark_delay)
+                                         watermark_delay=delay)
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.trigger}
     publish = Topics(bootstrap_servers=args.bootstrap_servers) if args.bootstrap_servers else None
     running = analyzer.run_analyzer(messages, analyzer.AnalyzerPaths(args.out), settings, trigger,
@@ -65,7 +66,12 @@ def aggregate(args) -> int:
     year, month = store_jobs.validate_month(args.year, args.month)
     spark = _session(args.master)
     start = time.monotonic()
-    rows = store_jobs.monthly_aggregate(spark, args.tables, year, month, table_path=args.table)
+    if args.analyzed:
+        from gustline.streaming import analyzer
+        stored = analyzer.read_raw_table(spark, analyzer.AnalyzerPaths(args.analyzed))
+        rows = store_jobs.aggregate_current_readings(spark, stored, year, month, args.table)
+    else:
+        rows = store_jobs.monthly_aggregate(spark, args.tables, year, month, table_path=args.table)
     stations = rows.count()
     print(f"{stations} stations for {year:04d}-{month:02d}; "
           f"written after {time.monotonic() - start:.1f} s")
@@ -99,14 +105,18 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--slide", default="2 seconds")
     a.add_argument("--threshold", type=float, default=0.3)
     a.add_argument("--band", choices=["literal", "magnitude"], default="literal")
-    a.add_argument("--watermark-delay", default="1 day")
+    a.add_argument("--watermark-delay", default=None,
+                   help="how long windows wait for late messages (default: 10 seconds, so that"
+                        " alarms come promptly; 1 day with --drain)")
     a.add_argument("--state-partitions", type=int, default=None)
     a.set_defaults(run=analyze)
 
     g = sub.add_parser("aggregate", help="monthly statistics of one month into the monthly table")
     g.add_argument("year", nargs="?")
     g.add_argument("month", nargs="?")
-    g.add_argument("--tables", required=True, help="folder holding reading_log.parquet")
+    source = g.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding reading_log.parquet")
+    source.add_argument("--analyzed", help="the analyzer's output folder (its --out)")
     g.add_argument("--table", required=True, help="the monthly table folder")
     g.set_defaults(run=aggregate)
     return top

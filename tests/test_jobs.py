@@ -7,10 +7,12 @@ import os
 import pytest
 
 from gustline import cli
-from gustline.plans import catalog, feed_jobs
+from gustline.plans import catalog, chain_jobs, feed_jobs
 from gustline.session import fresh_dir, local_path
 from gustline.sources.feed import read_feed_folder
 from gustline.sources.topics import Topics
+from gustline.streaming import analyzer
+from tests.compare import assert_same_rows, duckdb_result
 
 
 def test_create_and_reset_tables(spark):
@@ -45,6 +47,18 @@ def test_feed_folder_read_and_publish(spark):
     assert keys == ["", "S1", "S2", "wsid"]
 
 
+def test_feed_to_monthly_matches_sql(spark, small_dir):
+    root = fresh_dir(spark, "chain-test")
+    months = chain_jobs.feed_to_monthly(spark, small_dir, root=root)
+    assert_same_rows(months, duckdb_result(small_dir, chain_jobs.FOLDER_MONTHS_SQL),
+                     ["wsid", "year", "month"],
+                     ["wsid", "year", "month", "readings", "high", "low", "mean", "variance", "stdev"],
+                     rel=1e-9)
+    paths = analyzer.AnalyzerPaths(f"{root}/analyzer")
+    assert analyzer.read_moving_average_table(spark, paths).count() > 0
+    assert analyzer.read_alarms(spark, paths).count() > 0
+
+
 def test_aggregate_command_validates_arguments():
     with pytest.raises(ValueError):
         cli.main(["aggregate", "2025", "--tables", "/nonexistent", "--table", "/nonexistent"])
@@ -66,6 +80,14 @@ def test_feed_and_analyze_commands(spark, capsys):
     assert cli.main(["feed", "--folder", folder, "--topics", os.path.join(root, "topics")]) == 0
     assert "sent 2 lines" in capsys.readouterr().out
 
+    # The analyzer reads what the feeder wrote, the aggregator what the analyzer did.
+    analyzed, monthly = os.path.join(root, "analyzed"), os.path.join(root, "monthly")
+    assert cli.main(["analyze", "--messages", os.path.join(root, "topics"), "--out", analyzed,
+                     "--drain", "--state-partitions", "2"]) == 0
+    assert cli.main(["aggregate", "2024", "1", "--analyzed", analyzed, "--table", monthly]) == 0
+    (row,) = spark.read.parquet(monthly).collect()
+    assert (row.wsid, row.high, row.low, row.mean, row.variance) == ("S1", 9.0, 1.0, 5.0, 16.0)
+
     # Made-up messages: a spike against a steady mean, then the end marker.
     t0 = datetime.datetime(2026, 3, 2)
     rows = [("S", f"S,2026,03,02,00,{v},0,1000,10,1,1,0,0", "weather.rawdata", 0, i,
