@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.timeslots import (HOUR_US, floor_div, observation_time, slot_end,
                                           slot_of, utc_day)
-from gustline.operators.windows import (block_slots, mean_from_aggregates, mean_parts,
-                                        message_group, window_slots)
+from gustline.operators.windows import (mean_from_aggregates, mean_parts, message_group,
+                                        window_slots)
 from gustline.schemas import ALARM_COLUMNS, ALARM_TOPIC
 
 # Alarm text on the alarm topic and the console echo; numbers print as the
@@ -56,7 +56,9 @@ def is_outlier(value: Column, mean: Column, threshold: float = 0.3,
 def readings_with_means(readings: DataFrame, group: Column, time: Column,
                         slide_us: int, n: int) -> DataFrame:
     """Every reading with ``_g``, ``_slot`` and its window's ``_mean``."""
-    blocks = block_slots(slide_us, n)
+    # A block is one sorted task's share of a key: eight windows long, so that
+    # a busy key spreads widely while halo rows stay under an eighth.
+    blocks = 8 * n
     tagged = (readings.withColumn("_g", group).withColumn("_slot", slot_of(time, slide_us))
               .where(F.col("_slot").isNotNull()))
     block = floor_div(F.col("_slot"), blocks)

@@ -85,7 +85,7 @@ def block_slots(slide_us: int, n: int) -> int:
     return max(32 * n, 3_600_000_000 // slide_us)
 
 
-def slot_means(points: DataFrame, n: int, blocks: int | None = None) -> DataFrame:
+def slot_means(points: DataFrame, n: int, blocks: int = 1024) -> DataFrame:
     """Mean and count per (g, slot) over slots ``slot-n+1 .. slot``.
 
     ``points`` has columns g, slot and v.  One row per (g, slot) with at
@@ -96,25 +96,24 @@ def slot_means(points: DataFrame, n: int, blocks: int | None = None) -> DataFram
     readings and bounds the rows of any group by its number of slots, not
     its message rate; only the panes are copied into their n windows.
 
-    With ``blocks``, points are partitioned by (g, time block of ``blocks``
-    slots) before the panes are summed, so each task holds runs of
-    consecutive slots of a group and the n copies of neighbouring panes
-    combine before the next shuffle; the blocks also split a hot group
-    over tasks by time.
+    Readings are summed within their tasks before anything is shuffled.  The
+    panes then move once, to tasks that each hold a group's time block of
+    ``blocks`` slots (a pane whose windows reach into the next block goes to
+    both), and are copied into their windows there.
     """
+    sums = ["_exact_sum", "_exact_n", "_double_sum", "readings"]
     units = exact_units(F.col("v"))
-    keys = ["g", "slot"]
-    if blocks:
-        points = (points.withColumn("_block", floor_div(F.col("slot"), blocks))
-                  .repartition("g", "_block"))
-        keys = ["g", "_block", "slot"]
-    panes = points.groupBy(*keys).agg(
+    panes = points.groupBy("g", "slot").agg(
         F.try_sum(units).alias("_exact_sum"), F.count(units).alias("_exact_n"),
         F.sum("v").alias("_double_sum"), F.count(F.lit(1)).alias("readings"))
     if n > 1:
-        copies = panes.select("g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1)))
-                              .alias("slot"), "_exact_sum", "_exact_n", "_double_sum", "readings")
-        panes = copies.groupBy("g", "slot").agg(
+        slot, block, last = F.col("slot"), F.col("_block"), F.col("slot") + (n - 1)
+        placed = panes.select("g", "slot", *sums, F.explode(F.sequence(
+            floor_div(slot, blocks), floor_div(last, blocks))).alias("_block")
+        ).repartition("g", "_block")
+        copies = placed.select("g", "_block", *sums, F.explode(F.sequence(
+            F.greatest(slot, block * blocks), F.least(last, (block + 1) * blocks - 1))).alias("slot"))
+        panes = copies.groupBy("g", "_block", "slot").agg(
             F.try_sum("_exact_sum").alias("_exact_sum"), F.sum("_exact_n").alias("_exact_n"),
             F.sum("_double_sum").alias("_double_sum"), F.sum("readings").alias("readings"))
     return panes.select("g", "slot", mean_from_aggregates().alias("mean"), "readings")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gustline.operators import ingest
+from gustline.operators import alarms, ingest
 from gustline.plans import analysis_jobs, audit_jobs, store_jobs
 from gustline.sources import tables
 
@@ -44,3 +44,27 @@ def test_no_python_evaluation_in_batch_queries(spark, small_dir):
     for df in frames:
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_readings_are_summed_before_the_first_shuffle(spark, small_dir):
+    plan = _plan(analysis_jobs.moving_average_hourly(spark, small_dir))
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "partial_count(1)" in below
+    # Readings are not moved, only their sums: once to sum them up, once to
+    # the tasks that combine them into windows.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_busy_key_spreads_over_tasks(spark):
+    # Made-up readings: one key, a reading every 2 seconds for an hour.
+    readings = spark.range(1800).select(
+        F.lit("S").alias("key"), F.lit("S").alias("wsid"), F.lit("t").alias("topic"),
+        F.timestamp_seconds(F.col("id") * 2).alias("timestamp"), F.lit(1.0).alias("temperature"))
+    framed = alarms.readings_with_means(readings, F.col("key"), F.col("timestamp"), 2_000_000, 3)
+    with_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shares = [r["count"] for r in framed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", with_aqe)
+    assert sum(shares) == 1800 and len(shares) > 2 and max(shares) < 900

@@ -59,11 +59,11 @@ def test_monthly_statistics_bounds(spark, rows):
 
 
 @SETTINGS
-@given(rows=temps, n=st.integers(1, 4))
-def test_window_means_are_exact(spark, rows, n):
+@given(rows=temps, n=st.integers(1, 4), blocks=st.sampled_from([2, 3, 1024]))
+def test_window_means_are_exact(spark, rows, n, blocks):
     points = spark.createDataFrame([(w, i % 5, t) for i, (w, t) in enumerate(rows)],
                                    "g string, slot long, v double").repartition(3)
-    got = {(r.g, r.slot): (r.mean, r.readings) for r in windows.slot_means(points, n).collect()}
+    got = {(r.g, r.slot): (r.mean, r.readings) for r in windows.slot_means(points, n, blocks).collect()}
     expected = {}
     for g in {w for w, _ in rows}:
         for b in range(0, 5 + n):
