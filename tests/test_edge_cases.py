@@ -69,3 +69,11 @@ def test_feed_lines_end_without_carriage_returns(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"one\r\ntwo\nthree\r\n")
     lines = read_feed_folder(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["one", "two", "three"]
+
+
+def test_feed_file_names_keep_plus_signs_and_spaces(spark, tmp_path):
+    names = ["a b.csv", "a+b.csv", "a%2Bb.csv"]
+    for name in names:
+        (tmp_path / name).write_text(name + "\n")
+    found = {r.file_name: r.line for r in read_feed_folder(spark, str(tmp_path)).collect()}
+    assert found == {name: name for name in names}
