@@ -7,7 +7,7 @@ import os
 import pytest
 
 from gustline import cli
-from gustline.plans import catalog, chain_jobs, feed_jobs
+from gustline.plans import catalog, chain_jobs, feed_jobs, store_jobs
 from gustline.session import fresh_dir, local_path
 from gustline.sources.feed import read_feed_folder
 from gustline.sources.topics import Topics
@@ -26,6 +26,24 @@ def test_create_and_reset_tables(spark):
     assert not spark.catalog.tableExists("weather_test.raw_weather_data")
 
 
+def test_tables_show_what_jobs_wrote(spark, small_dir):
+    location = fresh_dir(spark, "catalog-test")
+    catalog.create_tables(spark, "weather_written", location)
+    written = store_jobs.raw_upsert(spark, small_dir, f"{location}/raw_weather_data")
+    catalog.recover_tables(spark, "weather_written", location)
+    assert spark.table("weather_written.raw_weather_data").count() == written.count() > 0
+    catalog.reset_tables(spark, "weather_written")
+
+
+def test_rebuilt_tables_match_sql(spark, small_dir):
+    expected = duckdb_result(small_dir, catalog.STATION_EXTREMES_SQL)
+    for _ in range(2):  # a second run leaves nothing of the first
+        got = catalog.tables_rebuild(spark, small_dir, "weather_rebuilt")
+        assert_same_rows(got, expected, ["table_name", "wsid"])
+    assert spark.table("weather_rebuilt.moving_average_temperature").count() > 0
+    catalog.reset_tables(spark, "weather_rebuilt")
+
+
 def test_feed_folder_read_and_publish(spark):
     root = local_path(fresh_dir(spark, "feed-test"))
     folder = os.path.join(root, "samples")
