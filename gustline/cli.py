@@ -48,7 +48,8 @@ def analyze(args) -> int:
     delay = args.watermark_delay or ("1 day" if args.drain else "10 seconds")
     settings = analyzer.AnalyzerSettings(window=args.window, slide=args.slide,
                                          threshold=args.threshold, band=args.band,
-                                         watermark_delay=delay)
+                                         watermark_delay=delay, field=args.field,
+                                         field_name=args.field_name)
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.trigger}
     publish = Topics(bootstrap_servers=args.bootstrap_servers) if args.bootstrap_servers else None
     running = analyzer.run_analyzer(messages, analyzer.AnalyzerPaths(args.out), settings, trigger,
@@ -105,6 +106,9 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--slide", default="2 seconds")
     a.add_argument("--threshold", type=float, default=0.3)
     a.add_argument("--band", choices=["literal", "magnitude"], default="literal")
+    a.add_argument("--field", type=int, default=None,
+                   help="position of the field to analyze, from 0 (default: the temperature)")
+    a.add_argument("--field-name", default="temperature", help="what alarms call that field")
     a.add_argument("--watermark-delay", default=None,
                    help="how long windows wait for late messages (default: 10 seconds, so that"
                         " alarms come promptly; 1 day with --drain)")

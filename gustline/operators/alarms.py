@@ -132,9 +132,10 @@ def norm_alarms(readings: DataFrame, norms: DataFrame, deviations: float = 3.0)
                     "mean", "stdev"))
 
 
-def alarm_messages(alarms: DataFrame) -> DataFrame:
+def alarm_messages(alarms: DataFrame, field_name: str = "temperature") -> DataFrame:
     """Alarm rows as keyless messages for the alarm topic, with the console
     echo in its own wording."""
+    console = CONSOLE_TEMPLATE.replace("temperature", field_name)
     return alarms.select(
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),
@@ -142,5 +143,5 @@ def alarm_messages(alarms: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("key"),
         F.col("message").alias("value"),
         F.lit(ALARM_TOPIC).alias("topic"),
-        alarm_text(CONSOLE_TEMPLATE, F.col("key"), F.col("moving_avg"), F.col("temperature")).alias("console"),
+        alarm_text(console, F.col("key"), F.col("moving_avg"), F.col("temperature")).alias("console"),
     )
