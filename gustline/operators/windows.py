@@ -3,9 +3,8 @@
 A window of ``n`` slides is computed pane by pane ("no pane, no gain"):
 readings are summed per (group, slide) pane, each pane is copied into the
 ``n`` windows that contain it, and the copies are combined per (group,
-window) with a partial-then-final aggregate.  A hot key costs one row per
-pane, not per reading, and is spread over as many reducers as it has
-windows.  Each reading weighs one; a NaN makes its windows' means NaN.
+window).  A hot key costs one row per pane, not per reading, and is spread
+over tasks by time.  Each reading weighs one; a NaN makes its windows' means NaN.
 """
 
 from __future__ import annotations
