@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.tables import documents, written
+from gustline.llm.tables import documents, one_row_each, row_name, written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 CHUNK_CHARS = 1024
@@ -72,13 +72,11 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``exact_groups`` keeps, one for each id."""
-    kept = exact_groups(docs, id_col, text_col).where("kept").select(
-        F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha256")).distinct()
-    bare = F.translate(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id"))
-                      & (F.sha2(bare, 256) == F.col("kept_sha256")), "left_semi")
-            .dropDuplicates([id_col]))
+    """One row of ``docs`` for each group of equal texts, the one that
+    ``exact_groups`` keeps, also where ids are null or repeated."""
+    named = docs.select(row_name(id_col, text_col).alias("name"), F.col(text_col))
+    kept = exact_groups(named, "name", text_col).where("kept")
+    return one_row_each(docs, kept, id_col, text_col)
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

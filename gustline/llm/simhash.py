@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.components import connected_components
-from gustline.llm.tables import documents, written
+from gustline.llm.tables import documents, one_row_each, row_name, written
 
 BITS = 64
 
@@ -137,12 +137,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate group."""
-    kept = near_groups(docs, id_col, text_col).where(
-        F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(
-        [id_col])
+    """One row of ``docs`` for each group of near-duplicates: the one with the
+    smallest id, null last, and under one id the text with the smallest hash."""
+    named = docs.select(row_name(id_col, text_col).alias("name"), F.col(text_col))
+    kept = near_groups(named, "name", text_col).where("name = component_id")
+    return one_row_each(docs, kept, id_col, text_col)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

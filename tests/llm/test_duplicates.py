@@ -133,6 +133,19 @@ def test_repeated_passages_equal_brute_force(spark):
         assert {r[0]: tuple(r[1:]) for r in got.collect()} == _brute_passages(rows, size)
 
 
+def test_one_row_stays_of_each_text_under_null_and_repeated_ids(spark):
+    random_ = random.Random(9)
+    texts = [prose(random_, 80) for _ in range(30)]
+    ids = [None] * 10 + [7] * 10 + list(range(10))
+    rows = list(zip(ids, texts))
+    # Copies under the same id, another id and none.
+    rows += [(None, texts[0]), (7, texts[10]), (99, texts[20]), (None, texts[21]), (5, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = sorted([(5 if t == texts[1] else i, t) for i, t in zip(ids, texts)], key=str)
+    for kept in (exact.without_copies(docs), simhash.one_of_each_group(docs)):
+        assert sorted(map(tuple, kept.collect()), key=str) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     docs = no_documents(spark)
     assert exact.exact_groups(docs).count() == 0
