@@ -23,6 +23,8 @@ from gustline.llm.tables import documents
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
+# Longer words, such as whole texts written without spaces, hardly come again.
+LONGEST_KEPT = 64
 
 
 class LanguageModel(NamedTuple):
@@ -90,7 +92,7 @@ class Scorer:
 
     def _back_off(self, word: str) -> list[int]:
         """The rows of the word's known n-grams, of the longest length with any."""
-        padded, grams = f" {word[:64]} ", self.model.grams
+        padded, grams = f" {word} ", self.model.grams
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             known = [grams[g] for i in range(len(padded) - n + 1)
                      if (g := padded[i:i + n]) in grams and g != " "]
@@ -113,9 +115,11 @@ class Scorer:
                 continue
             found = unseen.get(word)
             if found is None:
-                if len(unseen) >= 200_000:
-                    unseen.clear()
-                found = unseen[word] = self._back_off(word)
+                found = self._back_off(word)
+                if len(word) <= LONGEST_KEPT:
+                    if len(unseen) >= 200_000:
+                        unseen.clear()
+                    unseen[word] = found
             rows += found
             weights += [n / len(found)] * len(found) if found else []
         total = np.array(weights) @ self.model.scores[np.array(rows, np.int64)]

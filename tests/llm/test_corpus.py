@@ -91,6 +91,15 @@ def test_language_of_held_out_texts(spark):
     assert found[10] == ("aa", 0.5) and found[13][0] == "aa"
 
 
+def test_language_of_texts_without_spaces_counts_all_letters():
+    grams = {"ka": 0, "un": 1}
+    model = language.LanguageModel(["aa", "bb"], {}, grams, np.log([[0.9, 0.1], [0.1, 0.9]]))
+    scorer = language.Scorer(model)
+    assert scorer.text("ka" * 32 + "un" * 500)[0] == "bb"
+    assert scorer.text("un" * 32 + "ka" * 500)[0] == "aa"
+    assert not scorer.unseen and scorer.text("kaka")[0] == "aa" and len(scorer.unseen) == 1
+
+
 def test_language_without_labels_is_undetermined(spark):
     model = language.fit_languages(no_documents(spark))
     got = language.identify(odd_documents(spark), model).collect()
