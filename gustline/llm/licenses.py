@@ -1,11 +1,14 @@
-"""License notices: named phrases, and lines that contain a license template.
-
-Template matching is an exact set-similarity join.  Only words of some
-template can count, so a line is the set of those words it holds, ordered from
-the rarest in the corpus to the commonest.  A line that holds enough of a
-template must share one of the template's rarest words with it (prefix
-filter), must have enough words (length filter), and must have enough left
-after the first shared one (positional filter).  What passes is counted.
+"""License notices: named phrases, and passages that contain a license template.
+
+A template is looked for in every window of words a little longer than itself,
+wherever lines break.  Texts are cut into overlapping blocks, so that each
+window lies whole in one of them, and an exact set-similarity join finds the
+blocks that can hold one.  Only words of some template can count, so a block is
+the set of those words it holds, ordered from the rarest in the corpus to the
+commonest.  A block that holds enough of a template must share one of the
+template's rarest words with it (prefix filter), must have enough words (length
+filter), and must have enough left after the first shared one (positional
+filter).  In what passes, the windows are counted.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Lines as they stand in the licenses' own notices.
+# Passages as they stand in the licenses' own notices.
 TEMPLATES = {
     "Licensed under the Apache License, Version 2.0": "apache",
     "This program is free software: you can redistribute it and/or modify": "gpl",
@@ -67,11 +70,18 @@ def _text_array(words: list[str]) -> Column:
     return F.array(*[F.lit(w) for w in words]).cast("array<string>")
 
 
-def lines_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
+def window_words(template: str, threshold: float) -> int:
+    """How many words in a row may hold a template: room for as large a share
+    of other words as may be missing."""
+    return math.ceil(len(re.findall(WORD, template)) / threshold - 1e-9)
+
+
+def texts_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                          threshold: float = 0.8, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``(id, line_no, template, label, containment)``: every line that holds
-    at least ``threshold`` of a template's distinct words, for each template."""
+    """``(id, template, label, containment)``: each template of whose distinct
+    words some window of ``window_words`` holds at least ``threshold``, and the
+    largest share that one holds."""
     wanted = {t: words for t in templates if (words := template_words(t))}
     vocabulary = sorted(set().union(*wanted.values()))
     texts = docs.select(F.col(id_col).alias("id"), _lower(F.col(text_col)).alias("text"))
@@ -86,28 +96,39 @@ def lines_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     for template, words in wanted.items():
         ordered = sorted(words, key=order.index)
         needed = max(1, math.ceil(threshold * len(words) - 1e-9))
-        prefixes += [(template, templates[template], ordered, needed, place, word)
+        prefixes += [(template, templates[template], ordered, needed,
+                      window_words(template, threshold), place, word)
                      for place, word in enumerate(ordered[:len(words) - needed + 1])]
     index = docs.sparkSession.createDataFrame(
         prefixes, "template string, label string, template_words array<string>, needed int,"
-                  " template_place int, word string")
-    # Only lines with a word of some template's prefix are taken apart.
-    rare = "|".join(sorted({re.escape(row[5]) for row in prefixes})) or r"(?!)"
+                  " window int, template_place int, word string")
+    # Only texts and blocks with a word of some template's prefix are taken apart.
+    rare_words = sorted({row[-1] for row in prefixes})
+    rare = "|".join(map(re.escape, rare_words)) or r"(?!)"
+    step = max([row[4] for row in prefixes], default=1)
     has_rare = f"(?<![^{NO_WORD}])(?:{rare})(?![^{NO_WORD}])"
+    starts = F.sequence(F.lit(1), F.size("all_words"), F.lit(step))
     held = (texts.where(F.col("text").rlike(has_rare))
-            .select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.col("line").rlike(has_rare))
-            .select("id", "line_no", F.array_intersect(_text_array(order), _words(F.col("line")))
+            .select("id", _words(F.col("text")).alias("all_words"))
+            .select("id", F.explode(F.transform(
+                starts, lambda i: F.slice("all_words", i, F.lit(2 * step)))).alias("block"))
+            .where(F.arrays_overlap("block", _text_array(rare_words)))
+            .select("id", "block", F.array_intersect(_text_array(order), F.col("block"))
                     .alias("words"))
-            .select("id", "line_no", "words", F.posexplode("words").alias("place", "word")))
+            .select("id", "block", "words", F.posexplode("words").alias("place", "word")))
     left = F.least(F.size("template_words") - F.col("template_place"),
                    F.size("words") - F.col("place"))
     shared = F.size(F.array_intersect("template_words", "words"))
+    most = F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("window") + 1, F.lit(1))),
+        lambda i: F.size(F.array_intersect("template_words", F.slice("block", i, F.col("window"))))))
     # The index has a few rows for each template, however large the corpus is.
     return (held.join(F.broadcast(index), "word").where(left >= F.col("needed"))
             .where(shared >= F.col("needed"))
-            .select("id", "line_no", "template", "label",
-                    (shared / F.size("template_words")).alias("containment")).distinct())
+            .select("id", "template", "label", "needed", F.size("template_words").alias("size"),
+                    most.alias("most"))
+            .where("most >= needed").groupBy("id", "template", "label")
+            .agg(F.max(F.col("most") / F.col("size")).alias("containment")))
 
 
 def phrase_places(words: Column, phrase: str) -> Column:
@@ -147,7 +168,7 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     found = F.flatten(F.array(*[_labelled(phrase_places(F.col("words"), phrase), label)
                                 for phrase, label in phrases.items()]))
     base = read.select("id", "n_words", found.alias("found"))
-    by_template = (lines_with_templates(docs, templates, threshold, id_col, text_col)
+    by_template = (texts_with_templates(docs, templates, threshold, id_col, text_col)
                    .groupBy(F.col("id").alias("labelled_id"))
                    .agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")))
     labels = F.coalesce("more", F.array().cast("array<string>"))

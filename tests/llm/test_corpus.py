@@ -159,15 +159,32 @@ def test_template_join_equals_brute_force(spark):
     for threshold in (0.5, 0.8, 1.0):
         expected = set()
         for row in docs.collect():
-            for n, line in enumerate(row.text.split("\n")):
-                for t in templates:
-                    words = set(t.split())
-                    if (share := len(words & set(line.split())) / len(words)) >= threshold:
-                        expected.add((row.doc_id, n, t, templates[t], share))
-        got = licenses.lines_with_templates(docs, templates, threshold).collect()
+            held = row.text.split()
+            for t in templates:
+                words, size = set(t.split()), licenses.window_words(t, threshold)
+                share = max(len(words & set(held[i:i + size])) / len(words)
+                            for i in range(max(1, len(held))))
+                if share >= threshold:
+                    expected.add((row.doc_id, t, templates[t], share))
+        got = licenses.texts_with_templates(docs, templates, threshold).collect()
         assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_license_templates_are_found_across_line_breaks_but_not_scattered(spark):
+    texts = []
+    for template in licenses.TEMPLATES:
+        words = template.split()
+        texts += ["\n * ".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))
+                  for n in (1, 4, 7)]
+    far = " word" * 40 + " "
+    texts.append(far.join(["", "released", "under", "the", "license", ""]))
+    got = [r.labels for r in sorted(licenses.license_notices(odd_documents(spark, texts)).collect(),
+                                    key=lambda r: r.doc_id)]
+    for i, label in enumerate(licenses.TEMPLATES.values()):
+        assert all(label in found.split(",") for found in got[3 * i:3 * i + 3])
+    assert got[-1] == ""
+
+
 def _luhn(digits):
     values = [int(d) for d in digits[::-1]]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
