@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.timeslots import (HOUR_US, floor_div, observation_time, slot_end,
                                           slot_of, utc_day)
-from gustline.operators.windows import (mean_from_aggregates, mean_parts, message_group,
-                                        window_slots)
+from gustline.operators.windows import (MEAN_SUMS, mean_from_aggregates, mean_parts,
+                                        message_group, window_slots)
 from gustline.schemas import ALARM_COLUMNS, ALARM_TOPIC
 
 # Alarm text on the alarm topic and the console echo; numbers print as the
@@ -72,7 +72,7 @@ def readings_with_means(readings: DataFrame, group: Column, time: Column,
                                   for name, agg in mean_parts(F.col("temperature")).items()])
     return (framed.where(~F.col("_home.halo"))
             .withColumn("_mean", mean_from_aggregates())
-            .drop("_home", "_exact_sum", "_exact_n", "_double_sum", "readings"))
+            .drop("_home", *MEAN_SUMS))
 
 
 def _alarm_rows(joined: DataFrame, slide_us: int, threshold: float, band: str) -> DataFrame:

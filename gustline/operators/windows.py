@@ -9,6 +9,8 @@ over tasks by time.  Each reading weighs one; a NaN makes its windows' means NaN
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,15 @@ def window_slots(window: str | int, slide: str | int) -> tuple[int, int]:
     return slide_us, window_us // slide_us
 
 
-# Values with at most six decimals and magnitude below 1e7 are summed exactly
-# as integers of micro-units, so a window's mean does not depend on the order
-# or grouping of its readings (and is correctly rounded while the sum stays
-# below 2^53 micro-units).  Windows holding any other value (NaN, infinities,
-# extreme magnitudes) use the double sum.
+# A mean does not depend on the order or grouping of its readings.  Values with
+# at most six decimals and magnitude below 1e7 are summed as integers of
+# micro-units, which is cheap and serves nearly all readings.  Other values are
+# summed as decimals of 18 places, below 1e19 in all; readings that need more
+# (and NaN and infinities) leave their windows to the double sum.
 MEAN_SCALE = 1_000_000
 MEAN_EXACT_LIMIT = 1e7
+WIDE = "decimal(38,18)"
+MEAN_SUMS = ["_exact_sum", "_exact_n", "_wide_sum", "_wide_n", "_double_sum", "readings"]
 
 
 def exact_units(v: Column) -> Column:
@@ -50,32 +54,46 @@ def exact_units(v: Column) -> Column:
     return F.when(exact, scaled.cast("long"))
 
 
-def mean_parts(v: Column, units: Column | None = None) -> dict[str, Column]:
-    """Named, unaliased aggregates of an order-independent mean of ``v``,
-    usable in ``agg`` or ``over`` a window.
+def wide_value(v: Column) -> Column:
+    """``v`` as a decimal when that gives back ``v`` itself and micro-units
+    don't, else null."""
+    wide = v.try_cast(WIDE)
+    return F.when(exact_units(v).isNull(), F.when(wide.cast("double") == v, wide))
+
 
-    ``units`` is ``exact_units(v)``, computed once per row by callers that
-    copy rows before aggregating."""
-    units = exact_units(v) if units is None else units
-    return {"_exact_sum": F.try_sum(units), "_exact_n": F.count(units),
-            "_double_sum": F.sum(v), "readings": F.count(F.lit(1))}
+def mean_parts(v: Column) -> dict[str, Column]:
+    """Named, unaliased aggregates of an order-independent mean of ``v``,
+    usable in ``agg`` or ``over`` a window."""
+    units, wide = exact_units(v), wide_value(v)
+    return dict(zip(MEAN_SUMS, [F.try_sum(units), F.count(units), F.try_sum(wide), F.count(wide),
+                                F.sum(v), F.count(F.lit(1))]))
 
 
-def mean_aggregates(v: Column, units: Column | None = None) -> list[Column]:
+def mean_aggregates(v: Column) -> list[Column]:
     """Partial-aggregatable parts of an order-independent mean of ``v``."""
-    return [agg.alias(name) for name, agg in mean_parts(v, units).items()]
+    return [agg.alias(name) for name, agg in mean_parts(v).items()]
+
+
+def merged_aggregates() -> list[Column]:
+    """The parts of the mean of several groups together."""
+    return [(F.try_sum if name in ("_exact_sum", "_wide_sum") else F.sum)(name).alias(name)
+            for name in MEAN_SUMS]
 
 
 def mean_from_aggregates() -> Column:
-    exact = (F.col("_exact_n") == F.col("readings")) & F.col("_exact_sum").isNotNull()
-    return F.when(exact, F.col("_exact_sum") / (F.col("readings") * F.lit(float(MEAN_SCALE)))) \
-        .otherwise(F.col("_double_sum") / F.col("readings"))
+    units, wide = F.col("_exact_sum"), F.col("_wide_sum")
+    narrow = (F.col("_exact_n") == F.col("readings")) & units.isNotNull()
+    micro = F.when(F.col("_exact_n") == 0, 0).otherwise(units).cast("decimal(19,0)")
+    # These types leave room for the sum of both without rounding.
+    both = wide.try_cast("decimal(37,18)") + (micro * F.lit(Decimal("0.000001"))).cast("decimal(25,6)")
+    total = F.when(F.col("_exact_n") + F.col("_wide_n") == F.col("readings"), both.cast("double"))
+    return F.when(narrow, units / (F.col("readings") * F.lit(float(MEAN_SCALE)))) \
+        .otherwise(F.coalesce(total, F.col("_double_sum")) / F.col("readings"))
 
 
-def grouped_mean(df: DataFrame, group: list[str], v: str = "v", units: str | None = None) -> DataFrame:
+def grouped_mean(df: DataFrame, group: list[str], v: str = "v") -> DataFrame:
     """Mean (order-independent) and count of ``v`` per group."""
-    unit_col = F.col(units) if units else None
-    return (df.groupBy(*group).agg(*mean_aggregates(F.col(v), unit_col))
+    return (df.groupBy(*group).agg(*mean_aggregates(F.col(v)))
             .select(*group, mean_from_aggregates().alias("mean"), "readings"))
 
 
@@ -100,21 +118,15 @@ def slot_means(points: DataFrame, n: int, blocks: int = 1024) -> DataFrame:
     ``blocks`` slots (a pane whose windows reach into the next block goes to
     both), and are copied into their windows there.
     """
-    sums = ["_exact_sum", "_exact_n", "_double_sum", "readings"]
-    units = exact_units(F.col("v"))
-    panes = points.groupBy("g", "slot").agg(
-        F.try_sum(units).alias("_exact_sum"), F.count(units).alias("_exact_n"),
-        F.sum("v").alias("_double_sum"), F.count(F.lit(1)).alias("readings"))
+    panes = points.groupBy("g", "slot").agg(*mean_aggregates(F.col("v")))
     if n > 1:
         slot, block, last = F.col("slot"), F.col("_block"), F.col("slot") + (n - 1)
-        placed = panes.select("g", "slot", *sums, F.explode(F.sequence(
+        placed = panes.select("g", "slot", *MEAN_SUMS, F.explode(F.sequence(
             floor_div(slot, blocks), floor_div(last, blocks))).alias("_block")
         ).repartition("g", "_block")
-        copies = placed.select("g", "_block", *sums, F.explode(F.sequence(
+        copies = placed.select("g", "_block", *MEAN_SUMS, F.explode(F.sequence(
             F.greatest(slot, block * blocks), F.least(last, (block + 1) * blocks - 1))).alias("slot"))
-        panes = copies.groupBy("g", "_block", "slot").agg(
-            F.try_sum("_exact_sum").alias("_exact_sum"), F.sum("_exact_n").alias("_exact_n"),
-            F.sum("_double_sum").alias("_double_sum"), F.sum("readings").alias("readings"))
+        panes = copies.groupBy("g", "_block", "slot").agg(*merged_aggregates())
     return panes.select("g", "slot", mean_from_aggregates().alias("mean"), "readings")
 
 
