@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite", sort_by: Sequence[str] = ()) -> None:
+                mode: str = "overwrite", sort_by: Sequence[str] = (),
+                find_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet.
 
     ``sort_by`` (leading with the partition columns, then finer ones) lays
@@ -25,12 +26,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     within tasks, each file has tight min/max statistics, so point reads
     (one station, one month) skip most files.  The finer columns split a
     large partition folder over several tasks.
+
+    Each row group gets a Bloom filter of the ``find_by`` columns, so that a read
+    of one value skips those without it even where their range spans it.
     """
     if sort_by:
         if partition_by:
             df = df.repartitionByRange(*sort_by)
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    for name in find_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

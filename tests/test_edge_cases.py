@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import os
 import time
 
 from gustline.functions.wire import DOUBLE_PATTERN
-from gustline.operators.windows import exact_units
+from gustline.operators.alarms import readings_with_means
+from gustline.operators.windows import exact_units, moving_average
 from gustline.plans import ingest_jobs, store_jobs
+from gustline.plans.sinks import write_table
 from gustline.schemas import MESSAGE_SCHEMA
-from gustline.sources.feed import read_feed_folder
+from gustline.session import fresh_dir
+from gustline.sources.feed import block_lines, read_feed_folder
 from gustline.sources.tables import reading_log
 from pyspark.sql import functions as F
 
@@ -71,9 +75,68 @@ def test_feed_lines_end_without_carriage_returns(spark, tmp_path):
     assert [r.line for r in lines] == ["one", "two", "three"]
 
 
+def test_feed_files_keep_their_byte_order_mark(spark, tmp_path):
+    for name, content in {"a": b"\xef\xbb\xbfx\r\ny", "b": b"\xef\xbb\xbfx\n", "c": b"x\ny", "d": b""}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    lines = read_feed_folder(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name[0], r.line) for r in lines] == [
+        ("a", "\ufeffx"), ("a", "y"), ("b", "\ufeffx"), ("c", "x"), ("c", "y")]
+
+
 def test_feed_file_names_keep_plus_signs_and_spaces(spark, tmp_path):
     names = ["a b.csv", "a+b.csv", "a%2Bb.csv"]
     for name in names:
         (tmp_path / name).write_text(name + "\n")
     found = {r.file_name: r.line for r in read_feed_folder(spark, str(tmp_path)).collect()}
     assert found == {name: name for name in names}
+
+
+def test_large_files_are_read_in_blocks_with_right_line_numbers(spark, tmp_path):
+    for name, lines in (("a.csv", 3000), ("b.csv", 1), ("c.csv", 700)):
+        (tmp_path / name).write_text("".join(f"{name},{i}\r\n" for i in range(1, lines + 1)))
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = read_feed_folder(spark, str(tmp_path))
+        assert block_lines(spark.read, str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = lines.collect()
+    finally:
+        spark.conf.set(key, previous)
+    assert len(rows) == 3701 and all(r.line == f"{r.file_name},{r.line_no}" for r in rows)
+
+
+def test_many_stations_get_a_bloom_filter(spark):
+    # With few stations a column chunk lists them all, and no filter is needed.
+    path = fresh_dir(spark, "bloom-test")
+    stations = spark.range(0, 300_000, 1, 1).select(F.sha1(F.col("id").cast("string")).alias("wsid"), "id")
+    write_table(stations, path, find_by=["wsid"])
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    name = spark.read.parquet(path).select("_metadata.file_path").first()[0]
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(name), conf))
+    columns = reader.getFooter().getBlocks().get(0).getColumns()
+    with_filter = {c.getPath().toDotString() for c in columns if c.getBloomFilterOffset() > 0}
+    reader.close()
+    assert with_filter == {"wsid"}
+
+
+def test_means_of_any_size_do_not_depend_on_order(spark):
+    t0 = datetime.datetime(2026, 3, 2)
+    # Made-up readings; each list has one exact mean, whatever its order.
+    cases = {"large": ([1e16, 1.0, -1e16], 1 / 3), "fine": ([0.1 + 0.2, 1e-15, -0.3], None),
+             "mixed": ([12345678.25, 0.1, -12345678.25, 0.3], 0.1), "plain": ([0.1, 0.2, 0.3], 0.2)}
+    for name, (values, mean) in cases.items():
+        found = set()
+        for order in itertools.permutations(values):
+            rows = [("S", v, t0 + datetime.timedelta(milliseconds=i), "t", 0, i)
+                    for i, v in enumerate(order)]
+            readings = spark.createDataFrame(
+                rows, "key string, temperature double, timestamp timestamp, topic string,"
+                      " partition int, offset long").withColumn("wsid", F.lit("S")).repartition(2)
+            found |= {r.temperature_moving_avg for r in moving_average(readings, "2 seconds").collect()}
+            if len(order) == 3:
+                found |= {r._mean for r in readings_with_means(
+                    readings, F.col("key"), F.col("timestamp"), 2_000_000, 1).collect()}
+        assert len(found) == 1 and (mean is None or found == {mean}), (name, found)
