@@ -38,22 +38,29 @@ def feed(args) -> int:
 
 def analyze(args) -> int:
     from gustline.sources.topics import Topics
-    from gustline.streaming import analyzer
+    from gustline.streaming import analyzer, corrections
     spark = _session(args.master)
-    if args.bootstrap_servers:
+    if args.max_per_partition:
+        counts = dict(part.split("=") for part in args.partitions.split(","))
+        messages = Topics(path=args.messages, bootstrap_servers=args.bootstrap_servers).read_capped(
+            spark, {topic: int(count) for topic, count in counts.items()}, args.max_per_partition)
+    elif args.bootstrap_servers:
         messages = Topics(bootstrap_servers=args.bootstrap_servers).read_stream(
             spark, args.subscribe.split(","), args.max_per_trigger)
     else:
         messages = analyzer.message_stream(spark, args.messages, args.max_files_per_trigger)
-    delay = args.watermark_delay or ("1 day" if args.drain else "10 seconds")
     settings = analyzer.AnalyzerSettings(window=args.window, slide=args.slide,
-                                         threshold=args.threshold, band=args.band,
-                                         watermark_delay=delay, field=args.field,
+                                         threshold=args.threshold, band=args.band, field=args.field,
                                          field_name=args.field_name)
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.trigger}
     publish = Topics(bootstrap_servers=args.bootstrap_servers) if args.bootstrap_servers else None
-    running = analyzer.run_analyzer(messages, analyzer.AnalyzerPaths(args.out), settings, trigger,
-                                    args.state_partitions, publish)
+    paths = analyzer.AnalyzerPaths(args.out)
+    if args.watermark_delay:
+        settings.watermark_delay = args.watermark_delay
+        running = analyzer.run_analyzer(messages, paths, settings, trigger, args.state_partitions,
+                                        publish)
+    else:
+        running = corrections.run_correcting_analyzer(messages, paths, settings, trigger, publish)
     if not args.drain:
         spark.streams.awaitAnyTermination()
     for query in running.values():
@@ -101,6 +108,10 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--drain", action="store_true", help="process what is available, then stop")
     a.add_argument("--max-per-trigger", type=int, default=None,
                    help="offsets per batch over all partitions (rate x seconds x partitions)")
+    a.add_argument("--max-per-partition", type=int, default=None,
+                   help="messages of one topic partition per batch (rate x seconds)")
+    a.add_argument("--partitions", default="weather.rawdata=12,weather.backfill=12",
+                   help="the topics and their numbers of partitions, for --max-per-partition")
     a.add_argument("--max-files-per-trigger", type=int, default=None)
     a.add_argument("--window", default="6 seconds")
     a.add_argument("--slide", default="2 seconds")
@@ -110,8 +121,8 @@ def parser() -> argparse.ArgumentParser:
                    help="position of the field to analyze, from 0 (default: the temperature)")
     a.add_argument("--field-name", default="temperature", help="what alarms call that field")
     a.add_argument("--watermark-delay", default=None,
-                   help="how long windows wait for late messages (default: 10 seconds, so that"
-                        " alarms come promptly; 1 day with --drain)")
+                   help="publish a window once, this long after its end, and drop later messages"
+                        " (default: publish at once and correct when late messages come)")
     a.add_argument("--state-partitions", type=int, default=None)
     a.set_defaults(run=analyze)
 

@@ -10,7 +10,7 @@ from gustline.plans import feed_jobs, store_jobs
 from gustline.session import fresh_dir
 from gustline.sources import tables
 from gustline.sources.topics import Topics
-from gustline.streaming import analyzer
+from gustline.streaming import analyzer, corrections
 from gustline.streaming.folder_ingest import LAST_LINE_PER_KEY_SQL
 
 
@@ -25,10 +25,9 @@ def feed_to_monthly(spark: SparkSession, base_dir: str, folder: str = "samples",
     root = root or fresh_dir(spark, "feed-to-monthly")
     topics = Topics(path=f"{root}/topics")
     feed_jobs.publish(feed_jobs.feed_messages(tables.feed_lines(spark, base_dir), folder), topics)
-    topics.write(analyzer.end_of_stream(spark))
 
     paths = analyzer.AnalyzerPaths(f"{root}/analyzer")
-    analyzer.run_analyzer(analyzer.message_stream(spark, topics.path), paths)
+    corrections.run_correcting_analyzer(analyzer.message_stream(spark, topics.path), paths)
 
     stored = analyzer.read_raw_table(spark, paths)
     month = ["wsid", "year", "month"]

@@ -11,7 +11,7 @@ from gustline.plans import catalog, chain_jobs, feed_jobs, store_jobs
 from gustline.session import fresh_dir, local_path
 from gustline.sources.feed import read_feed_folder
 from gustline.sources.topics import Topics
-from gustline.streaming import analyzer
+from gustline.streaming import analyzer, corrections
 from tests.compare import assert_same_rows, duckdb_result
 
 
@@ -74,7 +74,7 @@ def test_feed_to_monthly_matches_sql(spark, small_dir):
                      rel=1e-9)
     paths = analyzer.AnalyzerPaths(f"{root}/analyzer")
     assert analyzer.read_moving_average_table(spark, paths).count() > 0
-    assert analyzer.read_alarms(spark, paths).count() > 0
+    assert corrections.standing_alarms(spark, paths).count() > 0
 
 
 def test_aggregate_command_validates_arguments():
@@ -101,7 +101,7 @@ def test_feed_and_analyze_commands(spark, capsys):
     # The analyzer reads what the feeder wrote, the aggregator what the analyzer did.
     analyzed, monthly = os.path.join(root, "analyzed"), os.path.join(root, "monthly")
     assert cli.main(["analyze", "--messages", os.path.join(root, "topics"), "--out", analyzed,
-                     "--drain", "--state-partitions", "2"]) == 0
+                     "--drain"]) == 0
     assert cli.main(["aggregate", "2024", "1", "--analyzed", analyzed, "--table", monthly]) == 0
     (row,) = spark.read.parquet(monthly).collect()
     assert (row.wsid, row.high, row.low, row.mean, row.variance) == ("S1", 9.0, 1.0, 5.0, 16.0)
@@ -114,7 +114,7 @@ def test_feed_and_analyze_commands(spark, capsys):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "log", "b0"))
     out = os.path.join(root, "out")
     assert cli.main(["analyze", "--messages", os.path.join(root, "log"), "--out", out, "--drain",
-                     "--state-partitions", "2"]) == 0
+                     "--watermark-delay", "1 day", "--state-partitions", "2"]) == 0
     from gustline.operators import alarms, ingest
     found = sorted(tuple(r) for r in analyzer.read_alarms(spark, analyzer.AnalyzerPaths(out)).collect())
     batch = ingest.parse_readings(spark.createDataFrame(rows[:-1], MESSAGE_SCHEMA))
