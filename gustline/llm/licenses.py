@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,49 @@ PHRASES = {
     "mit license": "mit",
 }
 
+
+
+class Notice(NamedTuple):
+    """What a template shows.  Licenses quote each other's words, so a window
+    counts only if it has all of ``needs`` and none of ``excludes``."""
+
+    label: str
+    needs: str = ""
+    excludes: str = ""
+
+
+_LESSER = "lesser library affero"
+_RESTRICTED = "noncommercial noderivatives noderivs sharealike nc nd sa"
+_CC = "Creative Commons Attribution-{} 4.0 International License"
+
 # Passages as they stand in the licenses' own notices.
 TEMPLATES = {
-    "Licensed under the Apache License, Version 2.0": "apache",
-    "This program is free software: you can redistribute it and/or modify": "gpl",
-    "This work is licensed under the GNU General Public License": "gpl",
-    "it under the terms of the GNU Lesser General Public License as published by": "lgpl",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
-    "Released under the MIT License": "mit",
-    "Redistribution and use in source and binary forms, with or without": "bsd",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "Permission to use, copy, modify, and/or distribute this software for any": "isc",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "This is free and unencumbered software released into the public domain": "unlicense",
+    "Licensed under the Apache License, Version 2.0": Notice("apache", "apache"),
+    "This work is licensed under the GNU General Public License": Notice("gpl", "gnu", _LESSER),
+    "it under the terms of the GNU General Public License as published by": Notice("gpl", "gnu", _LESSER),
+    "it under the terms of the GNU Lesser General Public License as published by":
+        Notice("lgpl", "gnu lesser"),
+    "it under the terms of the GNU Affero General Public License as published by":
+        Notice("agpl", "gnu affero"),
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": Notice("mit"),
+    "Released under the MIT License": Notice("mit", "mit"),
+    "Released under the BSD License": Notice("bsd", "bsd"),
+    "Redistribution and use in source and binary forms, with or without": Notice("bsd"),
+    "This Source Code Form is subject to the terms of the Mozilla Public License":
+        Notice("mpl", "mozilla"),
+    "Licensed under the Mozilla Public License, Version 2.0": Notice("mpl", "mozilla"),
+    "Permission to use, copy, modify, and/or distribute this software for any": Notice("isc"),
+    "This work is licensed under a Creative Commons Attribution 4.0 International License":
+        Notice("cc-by", "commons attribution", _RESTRICTED),
+    _CC.format("ShareAlike"): Notice("cc-by-sa", "commons sharealike", "noncommercial"),
+    _CC.format("NonCommercial"):
+        Notice("cc-by-nc", "commons noncommercial", "noderivatives noderivs sharealike"),
+    _CC.format("NoDerivatives"): Notice("cc-by-nd", "commons noderivatives", "noncommercial"),
+    _CC.format("NonCommercial-ShareAlike"): Notice("cc-by-nc-sa", "commons noncommercial sharealike"),
+    _CC.format("NonCommercial-NoDerivatives"):
+        Notice("cc-by-nc-nd", "commons noncommercial noderivatives"),
+    "This is free and unencumbered software released into the public domain":
+        Notice("unlicense", "unencumbered"),
 }
 
 
@@ -76,12 +107,12 @@ def window_words(template: str, threshold: float) -> int:
     return math.ceil(len(re.findall(WORD, template)) / threshold - 1e-9)
 
 
-def texts_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
+def texts_with_templates(docs: DataFrame, templates: dict[str, Notice] = TEMPLATES,
                          threshold: float = 0.8, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``(id, template, label, containment)``: each template of whose distinct
-    words some window of ``window_words`` holds at least ``threshold``, and the
-    largest share that one holds."""
+    words some window of ``window_words`` holds at least ``threshold``, as its
+    notice allows, and the largest share that one holds."""
     wanted = {t: words for t in templates if (words := template_words(t))}
     vocabulary = sorted(set().union(*wanted.values()))
     texts = docs.select(F.col(id_col).alias("id"), _lower(F.col(text_col)).alias("text"))
@@ -96,16 +127,18 @@ def texts_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     for template, words in wanted.items():
         ordered = sorted(words, key=order.index)
         needed = max(1, math.ceil(threshold * len(words) - 1e-9))
-        prefixes += [(template, templates[template], ordered, needed,
-                      window_words(template, threshold), place, word)
+        notice = templates[template]
+        prefixes += [(template, notice.label, notice.needs.split(), notice.excludes.split(), ordered,
+                      needed, window_words(template, threshold), place, word)
                      for place, word in enumerate(ordered[:len(words) - needed + 1])]
     index = docs.sparkSession.createDataFrame(
-        prefixes, "template string, label string, template_words array<string>, needed int,"
-                  " window int, template_place int, word string")
+        prefixes, "template string, label string, needs array<string>, excludes array<string>,"
+                  " template_words array<string>, needed int, window int, template_place int,"
+                  " word string")
     # Only texts and blocks with a word of some template's prefix are taken apart.
     rare_words = sorted({row[-1] for row in prefixes})
     rare = "|".join(map(re.escape, rare_words)) or r"(?!)"
-    step = max([row[4] for row in prefixes], default=1)
+    step = max([row[6] for row in prefixes], default=1)
     has_rare = f"(?<![^{NO_WORD}])(?:{rare})(?![^{NO_WORD}])"
     starts = F.sequence(F.lit(1), F.size("all_words"), F.lit(step))
     held = (texts.where(F.col("text").rlike(has_rare))
@@ -119,9 +152,13 @@ def texts_with_templates(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     left = F.least(F.size("template_words") - F.col("template_place"),
                    F.size("words") - F.col("place"))
     shared = F.size(F.array_intersect("template_words", "words"))
-    most = F.array_max(F.transform(
+    windows = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("window") + 1, F.lit(1))),
-        lambda i: F.size(F.array_intersect("template_words", F.slice("block", i, F.col("window"))))))
+        lambda i: F.slice("block", i, F.col("window")))
+    allowed = F.filter(windows, lambda w: (F.size(F.array_except("needs", w)) == 0)
+                       & ~F.arrays_overlap("excludes", w))
+    most = F.array_max(F.transform(
+        allowed, lambda w: F.size(F.array_intersect("template_words", w))))
     # The index has a few rows for each template, however large the corpus is.
     return (held.join(F.broadcast(index), "word").where(left >= F.col("needed"))
             .where(shared >= F.col("needed"))
@@ -147,7 +184,7 @@ def _labelled(places: Column, label: str) -> Column:
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-                    templates: dict[str, str] = TEMPLATES, threshold: float = 0.8,
+                    templates: dict[str, Notice] = TEMPLATES, threshold: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its license labels.
 

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gustline.llm import language, licenses, mixing, packing, pii, piecewise, quality
@@ -100,6 +101,27 @@ def test_language_of_texts_without_spaces_counts_all_letters():
     assert not scorer.unseen and scorer.text("kaka")[0] == "aa" and len(scorer.unseen) == 1
 
 
+def test_language_stage_judges_each_row_and_keeps_all_without_labels(spark):
+    text = {"en": "the cat and the dog were in the house with them", "de": "der Hund und die Katze"}
+    rows = [(None if i % 2 else 7, text["en" if i % 3 else "de"], "en" if i % 3 else "de", i)
+            for i in range(60)] + [(7, None, "en", 60), (None, "123 !", None, 61), (7, "", "de", 62)]
+    schema = "doc_id long, text string, lang string, known_id long"
+    docs = spark.createDataFrame(rows, schema)
+    for part in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = language.with_known_language(part)
+        assert kept.schema == part.schema
+        assert sorted(r.known_id for r in kept.collect()) == list(range(60))
+    assert language.with_known_language(docs.limit(0)).count() == 0
+
+
+def test_mixing_draws_rows_without_ids_apart(spark):
+    rows = [(None, f"text {i}", f"s{i % 2}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        texts = [r.text for r in mixing.mix_sources(docs, flatten=1.0, seed=seed).collect()]
+        assert 300 < len(texts) < 500 and 200 < len(set(texts)) < 300
+
+
 def test_language_without_labels_is_undetermined(spark):
     model = language.fit_languages(no_documents(spark))
     got = language.identify(odd_documents(spark), model).collect()
@@ -151,8 +173,11 @@ def test_license_phrases_and_templates(spark):
 def test_template_join_equals_brute_force(spark):
     random_ = random.Random(6)
     vocabulary = [f"w{i}" for i in range(14)]
-    templates = {" ".join(random_.sample(vocabulary, random_.randint(1, 8))): f"t{i}"
-                 for i in range(12)}
+    templates = {}
+    for i in range(12):
+        words = random_.sample(vocabulary, random_.randint(1, 8))
+        needs, excludes = words[:i % 3], [w for w in vocabulary if w not in words][:i % 2]
+        templates[" ".join(words)] = licenses.Notice(f"t{i}", " ".join(needs), " ".join(excludes))
     texts = ["\n".join(" ".join(random_.choices(vocabulary + ["zz"], k=random_.randint(0, 12)))
                        for _ in range(8)) for _ in range(40)]
     docs = odd_documents(spark, texts)
@@ -162,10 +187,12 @@ def test_template_join_equals_brute_force(spark):
             held = row.text.split()
             for t in templates:
                 words, size = set(t.split()), licenses.window_words(t, threshold)
-                share = max(len(words & set(held[i:i + size])) / len(words)
-                            for i in range(max(1, len(held))))
+                windows = [set(held[i:i + size]) for i in range(max(1, len(held) - size + 1))]
+                share = max((len(words & w) / len(words) for w in windows
+                             if w >= set(templates[t].needs.split())
+                             and not w & set(templates[t].excludes.split())), default=0)
                 if share >= threshold:
-                    expected.add((row.doc_id, t, templates[t], share))
+                    expected.add((row.doc_id, t, templates[t].label, share))
         got = licenses.texts_with_templates(docs, templates, threshold).collect()
         assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
@@ -180,11 +207,30 @@ def test_license_templates_are_found_across_line_breaks_but_not_scattered(spark)
     texts.append(far.join(["", "released", "under", "the", "license", ""]))
     got = [r.labels for r in sorted(licenses.license_notices(odd_documents(spark, texts)).collect(),
                                     key=lambda r: r.doc_id)]
-    for i, label in enumerate(licenses.TEMPLATES.values()):
-        assert all(label in found.split(",") for found in got[3 * i:3 * i + 3])
+    for i, notice in enumerate(licenses.TEMPLATES.values()):
+        assert all(notice.label in found.split(",") for found in got[3 * i:3 * i + 3])
     assert got[-1] == ""
 
 
+def test_look_alike_licenses_get_their_own_label_only(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms"
+           " of the GNU {}General Public License as published by the Free Software Foundation")
+    creative = "licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = {
+        gnu.format(""): "gpl", gnu.format("Affero "): "agpl",
+        "modify it under the terms of the GNU Lesser General Public License as published by the":
+            "lgpl",
+        "Released under the Apache License": "apache",
+        "This work is released under the BSD license": "bsd",
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl",
+        "This work is " + creative.format(""): "cc-by",
+        "This work is " + creative.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        creative.format("-NonCommercial"): "cc-by-nc", creative.format("-ShareAlike"): "cc-by-sa",
+        "Released under the terms of the license": ""}
+    got = licenses.license_notices(odd_documents(spark, list(notices))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(notices.values())
+
+
 def _luhn(digits):
     values = [int(d) for d in digits[::-1]]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
