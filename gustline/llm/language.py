@@ -40,17 +40,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                   lang_col: str = "lang", sample_docs: int = 1500,
                   vocabulary: int = 20_000) -> LanguageModel:
     """Learns from about ``sample_docs`` documents of each language, chosen by
-    a hash of their ids, keeping the ``vocabulary`` commonest words and as many
+    a hash of their ids and texts, keeping the ``vocabulary`` commonest words and as many
     n-grams.  Rows with a null text or language teach nothing."""
-    labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                               F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
+    labelled = labelled.select(
+        F.struct(id_col, text_col).alias("drawn_by"), F.col(text_col).alias("text"),
+        F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
     chance = F.create_map(*[F.lit(x) for lang in languages
                             for x in (lang, min(1.0, sample_docs / sizes[lang]))])
-    words = (labelled.where(uniform(1, F.col("id")) < F.element_at(chance, F.col("lang")))
+    words = (labelled.where(uniform(1, F.col("drawn_by")) < F.element_at(chance, F.col("lang")))
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("gram"))
              .where("gram != ''").groupBy("lang", "gram").count().persist())
     padded = F.concat(F.lit(" "), "gram", F.lit(" "))
@@ -164,10 +165,27 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, min_score: float = 0.5,
+                        text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose language is found with ``min_score`` or more,
-    learned from their own ``lang`` labels."""
-    known = identify(docs, fit_languages(docs)).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(
-        F.col("doc_id").alias("known_id")).distinct()
-    return docs.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left_semi")
+    learned from their own ``lang`` labels.
+
+    Each row is judged by its text alone, whatever its id and other columns
+    are.  Texts that are null or have no letter go; if no row has a label and a
+    text to learn from, all others stay.
+    """
+    model, at = fit_languages(docs), docs.columns.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(batches):
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            texts = [t.as_py() for t in batch.column(at)]
+            if len(shared.value.scores):
+                found = [scorer.text(t) for t in texts]
+                keep = [lang != UNKNOWN and score >= min_score for lang, score in found]
+            else:
+                keep = [bool(WORD.search(t or "")) for t in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)

@@ -3,7 +3,7 @@
 Each source has a target share of the mixed corpus.  The rate that reaches it,
 target characters over present ones, is the mean of a Poisson distribution,
 and each document is repeated as often as that distribution, inverted at a
-number hashed from the document's id, says.  Expected shares are exact, copies
+number hashed from the document's id and text, says.  Expected shares are exact, copies
 need no coordination, and a rerun draws the same corpus.
 """
 
@@ -67,8 +67,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
 
     Keeps the columns of ``docs`` and adds ``copy`` (from 1), ``target_share``
     and ``rate`` of its source; columns of ``docs`` with these names give way.
-    Documents drawn zero times are absent.  Rows with one id are drawn alike;
-    null sources form a source of their own, which ``weights`` cannot name.
+    Documents drawn zero times are absent.  Rows with the same id and text are
+    drawn alike; null sources form a source of their own, which ``weights`` cannot name.
     An empty table gives an empty result.
     """
     added = ["copy", "target_share", "rate"]
@@ -76,13 +76,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
         source_rates(docs, source_col, text_col, weights, flatten)), "source-rates")
     times = F.size(F.filter("steps", lambda step: step <= F.col("draw")))
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in added]).alias("doc"),
-                       F.col(id_col).alias("id"), F.col(source_col).alias("doc_source"))
-    drawn = (rows.withColumn("draw", uniform(seed, F.col("id")))
+                       F.xxhash64(id_col, text_col).alias("name"),
+                       F.col(source_col).alias("doc_source"))
+    drawn = (rows.withColumn("draw", uniform(seed, F.col("name")))
              .join(rates, F.col("doc_source").eqNullSafe(F.col("source")))
              .withColumn("times", times).where("times > 0")
-             .select("doc", "id", "target_share", "rate",
+             .select("doc", "name", "target_share", "rate",
                      F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")))
-    return (drawn.withColumn("place", F.xxhash64(F.lit(seed), F.lit("place"), "id", "copy"))
+    return (drawn.withColumn("place", F.xxhash64(F.lit(seed), F.lit("place"), "name", "copy"))
             .repartition("place").sortWithinPartitions("place")
             .select("doc.*", *added))
 
