@@ -33,6 +33,8 @@ BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][
 SECRET = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+"
 ACCOUNT = r"(?<![A-Za-z0-9])(?:[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![A-Za-z0-9])"
 
+PART = 64
+
 # Names of fields that hold personal data or credentials.
 FIELD_NAMES = ["account", "api key", "api_key", "apikey", "auth", "bearer", "credential", "iban",
                "insurance", "key", "passport", "passwd", "password", "secret", "social security",
@@ -63,14 +65,22 @@ BASE: list[tuple[str, str, Callable[[Column], Column]]] = [
 EXTRA: list[tuple[str, str]] = [("secret", SECRET), ("account", ACCOUNT)]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its place (in code points, end
-    exclusive), the 40 characters before it and the 8 after it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    exclusive), the 40 characters before it and the 8 after it.
+
+    A fold that grows a list copies it at every step.  So places are first
+    counted within parts of ``PART`` matches, which then move as a whole."""
     gaps = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
-    pairs = F.arrays_zip(found.alias("found"), gaps.alias("gap"),
-                         F.slice(gaps, 2, F.size(gaps)).alias("next"))
+    pairs = F.filter(F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                                  gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next")),
+                     lambda p: p["found"].isNotNull())
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
@@ -81,8 +91,21 @@ def matches(text: Column, pattern: str) -> Column:
             F.right(pair["gap"], F.lit(40)).alias("before"),
             F.left(pair["next"], F.lit(8)).alias("after")))).alias("spans"))
 
-    placed = F.aggregate(F.filter(pairs, lambda p: p["found"].isNotNull()), start, step,
-                         lambda state: state["spans"])
+    def parts(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(PART)), lambda first: F.aggregate(
+            F.slice(pairs, first, F.lit(PART)), start, step))
+
+    def shifts(parts: Column) -> Column:
+        return F.aggregate(parts, F.array(F.lit(0)), lambda ends, part: F.concat(
+            ends, F.array(F.element_at(ends, -1) + part["at"])))
+
+    def joined(parts: Column) -> Column:
+        return _once(shifts(parts), lambda ends: F.flatten(F.transform(
+            parts, lambda part, i: F.transform(part["spans"], lambda span: F.struct(
+                (span["start"] + ends[i]).alias("start"), (span["end"] + ends[i]).alias("end"),
+                *[span[c].alias(c) for c in ("found", "before", "after")])))))
+
+    placed = _once(pairs, lambda pairs: _once(parts(pairs), joined))
     return F.when(text.rlike(pattern), placed).otherwise(empty)
 
 
@@ -104,6 +127,14 @@ def votes(span: Column) -> dict[str, Column]:
 LABELERS = ["shape", "gazetteer", "context", "closing"]
 
 
+def features(found: Column) -> list[Column]:
+    """What the classifier sees of a candidate itself, each 1 or 0: length,
+    both cases of letters, and many different characters for its length."""
+    different = F.size(F.array_distinct(F.split(found, "")))
+    return [(F.length(found) >= 32).cast("int"), found.rlike("[a-z].*[A-Z]|[A-Z].*[a-z]").cast("int"),
+            (different * 2 >= F.length(found)).cast("int")]
+
+
 def _sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
@@ -141,14 +172,15 @@ def estimate_posteriors(counts: dict[tuple[int, ...], int], rounds: int = 50
 
 def fit_classifier(counts: dict[tuple[int, ...], int], posteriors: dict[tuple[int, ...], float],
                    steps: int = 500, rate: float = 0.5) -> list[float]:
-    """Logistic regression of the posteriors on the votes: bias, then weights."""
+    """Logistic regression of the votes' posteriors on votes and features: bias,
+    then weights.  ``posteriors`` goes by the votes, which come first."""
     weights = [0.0] * (1 + (len(next(iter(counts))) if counts else 0))
     total = sum(counts.values()) or 1
     for _ in range(steps):
         slope = [0.0] * len(weights)
         for combination, n in counts.items():
             inputs = (1, *combination)
-            error = posteriors[combination] - _sigmoid(
+            error = posteriors[combination[:len(LABELERS)]] - _sigmoid(
                 sum(w * x for w, x in zip(weights, inputs)))
             for i, x in enumerate(inputs):
                 slope[i] += n * error * x
@@ -170,7 +202,8 @@ def _base_spans(rank: int, kind: str, found: Column, valid: Callable[[Column], C
 def _candidates(rank: int, kind: str, found: Column) -> Column:
     return F.transform(found, lambda match: F.struct(
         _span(match, rank, kind).alias("span"),
-        F.array(*[votes(match)[name] for name in LABELERS]).alias("votes")))
+        F.array(*[votes(match)[name] for name in LABELERS], *features(match["found"]))
+        .alias("inputs")))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,15 +223,19 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         for rank, (kind, pattern) in enumerate(EXTRA, len(BASE))])
     spans = written(rows.select("id", base.alias("base"), judged.alias("candidates")), "spans")
 
-    counts = {tuple(row["votes"]): row["count"] for row in (
-        spans.select(F.explode("candidates.votes").alias("votes")).groupBy("votes").count()
+    counts = {tuple(row["inputs"]): row["count"] for row in (
+        spans.select(F.explode("candidates.inputs").alias("inputs")).groupBy("inputs").count()
         .collect())}
-    weights = fit_classifier(counts, estimate_posteriors(counts))
+    by_votes: dict[tuple[int, ...], int] = {}
+    for inputs, n in counts.items():
+        voted = inputs[:len(LABELERS)]
+        by_votes[voted] = by_votes.get(voted, 0) + n
+    weights = fit_classifier(counts, estimate_posteriors(by_votes))
 
     def accepted(candidate: Column) -> Column:
         score = F.lit(weights[0])
         for i, weight in enumerate(weights[1:]):
-            score = score + candidate["votes"][i] * weight
+            score = score + candidate["inputs"][i] * weight
         span = candidate["span"]
         return (score > 0) & ~F.exists("base", lambda b: (b["start"] < span["end"])
                                        & (span["start"] < b["end"]))

@@ -256,6 +256,7 @@ def test_personal_data_patterns_equal_brute_force(spark):
              "4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
              "+49", "0", "12 34", "é", "😀", "\n", "m_", "@ex.com", "word "]
     texts = ["".join(random_.choices(parts, k=random_.randint(1, 25))) for _ in range(400)]
+    texts.append("é a.b@c.de 1.2.3.4, " * 150)
     docs = odd_documents(spark, texts + odd_texts())
     expected = {r.doc_id: _brute_spans(r.text) for r in docs.collect()}
     got = pii.personal_data(docs).collect()
@@ -288,4 +289,14 @@ def test_piecewise_fingerprint_reads_whole_long_texts():
     text = "".join(map(str, range(400_000)))
     assert piecewise.fingerprint(text) != piecewise.fingerprint(text + "x")
     assert piecewise.fingerprint(text) == piecewise.fingerprint(str(text))
-    assert max(map(len, piecewise.fingerprint("ab" * 50_000).split(":"))) <= 64
+    assert max(map(len, piecewise.fingerprint("ab" * 50_000).split(":"))) <= 2 * piecewise.MOST + 1
+
+
+def test_piecewise_fingerprints_of_long_repeated_texts_differ_in_their_tails(spark):
+    random_ = random.Random(9)
+    passage, other, third = (prose(random_, 60) for _ in range(3))
+    docs = spark.createDataFrame([(passage * 400 + other * 400, passage * 400 + third * 400,
+                                   passage * 400 + other * 380)], "a string, b string, c string")
+    prints = piecewise.with_fingerprints(docs, {"a": "x", "b": "y", "c": "z"})
+    unlike, alike = prints.select(piecewise.likeness("x", "y"), piecewise.likeness("x", "z")).first()
+    assert unlike < 0.8 and alike > unlike
