@@ -44,8 +44,11 @@ def _triggers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signature(data: memoryview, ends: np.ndarray) -> str:
-    """One letter per piece; the last of ``MOST`` pieces takes all that is left."""
-    cuts = [0, *ends[:MOST - 1].tolist()]
+    """One letter for each of the first ``MOST`` pieces, and at most as many more
+    for the rest, where as many neighbours are joined as some power of two."""
+    rest = ends[MOST:]
+    joined = 1 << (max(0, len(rest) - 1) // MOST).bit_length()
+    cuts = [0, *ends[:MOST].tolist(), *rest[joined - 1::joined].tolist()]
     if cuts[-1] < len(data):
         cuts.append(len(data))
     sums = [crc32(data[a:b]) & 63 for a, b in zip(cuts, cuts[1:])]
