@@ -37,11 +37,11 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(vector: Column) -> Column:
-    largest = F.array_max(F.transform(vector, lambda x: F.abs(x)))
-    scaled = F.transform(vector, lambda x: x.cast("double") / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(scaled, lambda x: x / length)
+def unit_vectors(column: pa.Array) -> np.ndarray:
+    """Usable vectors of one length, each scaled to length 1."""
+    vectors = np.array(column.flatten(), np.float64).reshape(len(column), -1)
+    vectors /= np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray | None:
@@ -52,10 +52,18 @@ def principal_axes(vectors: DataFrame) -> np.ndarray | None:
         F.desc("count"), "size").first()
     if size is None:
         return None
-    units = vectors.where(F.size("vector") == size["size"]).select(_unit(F.col("vector")).alias("u"))
-    both = units.select(F.explode(F.array("u", F.transform("u", lambda x: -x))).alias("u"))
+
+    def with_opposites(batches):
+        for batch in batches:
+            units = unit_vectors(batch.column(0))
+            both = pa.array(np.concatenate([units, -units]).ravel())
+            ends = pa.array(np.arange(0, len(both) + 1, units.shape[1]), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, both)], ["unit"])
+
+    units = (vectors.where(F.size("vector") == size["size"]).select("vector")
+             .mapInArrow(with_opposites, "unit array<double>"))
     model = PCA(k=min(size["size"], AXES[-1]), inputCol="v", outputCol="p").fit(
-        both.select(array_to_vector("u").alias("v")))
+        units.select(array_to_vector("unit").alias("v")))
     return model.pc.toArray()
 
 
@@ -64,12 +72,9 @@ class Part:
     the first 16, 32 and 64 of these."""
 
     def __init__(self, rows: pa.Table, axes: np.ndarray):
-        vectors = np.array(rows["vector"].combine_chunks().flatten(), np.float64).reshape(
-            len(rows), -1)
-        vectors /= np.abs(vectors).max(1, keepdims=True)
-        self.units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.units = unit_vectors(rows["vector"].combine_chunks())
         # Vectors of another length than most keep their own axes.
-        self.along = (self.units @ axes if len(axes) == vectors.shape[1]
+        self.along = (self.units @ axes if len(axes) == self.units.shape[1]
                       else self.units[:, :AXES[-1]])
         used = [np.square(self.along[:, :end]).sum(1) for end in AXES]
         self.beyond = [np.sqrt(np.maximum(0, 1 - u)) for u in used]
