@@ -5,15 +5,19 @@ after it, padded where the piece ends.  Only these longest windows are counted.
 A ROLLUP over their columns then gives the count of every shorter phrase, as
 each phrase is the beginning of the windows that its occurrences lead.
 
-Most windows occur once.  They are dealt out by their first two words, and
-each is cut back to its longest beginning that is frequent before it moves on,
-so the ROLLUP sees only phrases that matter, with all their occurrences.
+Most windows occur once.  They are dealt into buckets by how they begin, where
+each is cut back to its longest beginning that is frequent, so the ROLLUP sees
+only phrases that matter, with all their occurrences.  Two words begin enough
+windows to fill a bucket only if they are very common; such beginnings are
+looked up in a sample first, and their windows are dealt by one word more.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,44 +25,128 @@ from gustline.llm.tables import documents, written
 
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
+BUCKET_BYTES = 2 << 20
+ROWS_AT_ONCE = 2048
 BREAK = b"\n"
 # A-Z in lower case, tabs as spaces, and all that ends a piece as a line feed.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r",
                          bytes(range(97, 123)) + b" " + BREAK * 9)
 
 
-def lead_windows(texts: list[str | None]) -> pa.Table:
-    """The distinct windows of the texts, in columns ``w1`` to ``w4`` ("" where
-    the piece has ended), and how often each occurs, ``n``."""
+def lead_windows(texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """The texts' distinct words, and the window that each of their words
+    leads, as a row of positions among the distinct words ("" is padding)."""
     plain = "\n".join(t or "" for t in texts).encode().translate(_PLAIN)
     tokens = [t for t in plain.replace(BREAK, b" \n ").split(b" ") if t]
-    words = pa.array(tokens + [BREAK] * LONGEST, pa.binary())
-    ended = pc.equal(words, BREAK)
-    count = len(tokens)
-    columns, over = [], ended.slice(0, count)
+    coded = pa.array([b"", BREAK, *tokens, *[BREAK] * LONGEST], pa.large_binary()).dictionary_encode()
+    codes, count = coded.indices.to_numpy()[2:], len(tokens)
+    windows = np.zeros((count, LONGEST), np.int64)
+    goes_on = np.ones(count, bool)
     for i in range(LONGEST):
-        over = pc.or_(over, ended.slice(i, count))
-        columns.append(pc.if_else(over, pa.scalar(b""), words.slice(i, count)))
-    windows = pa.table(columns, WORDS).filter(pc.invert(ended.slice(0, count)))
-    found = windows.group_by(WORDS).aggregate([([], "count_all")])
-    return pa.table([found[w].cast(pa.string()) for w in WORDS] + [found["count_all"]],
-                    [*WORDS, "n"])
-
-
-def _windows(docs: DataFrame, text_col: str, group_col: str) -> DataFrame:
+        goes_on &= codes[i:count + i] != 1
+        windows[goes_on, i] = codes[i:count + i][goes_on]
+    return coded.dictionary, windows[windows[:, 0] > 0]
+
+
+def _beginnings(words: pa.Array, windows: np.ndarray, lang: str) -> np.ndarray:
+    """A hash of the first one to four words of each window."""
+    seed = xxhash.xxh64_intdigest(lang)
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], np.uint64)
+    found = hashes[windows]
+    for i in range(1, LONGEST):
+        before = found[:, i - 1]
+        found[:, i] += (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return found
+
+
+def _by_language(batches):
+    """``(language, texts)`` of a few rows at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            for lang in pc.unique(part.column(0)):
+                yield lang.as_py(), part.column(1).filter(pc.equal(part.column(0), lang)).to_pylist()
+
+
+def _common_beginnings(source: DataFrame, least: int, buckets: int) -> np.ndarray:
+    """Hashes of the two and three words that begin enough windows to fill a
+    bucket, judged by a hundredth of the texts.  There are at most two for each
+    bucket, and all occur ``least`` times."""
+    def counted(batches):
+        for lang, texts in _by_language(batches):
+            found = _beginnings(*lead_windows(texts), lang)
+            hashes, counts = np.unique(found[:, 1:3], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(hashes, np.uint64(0)).view(np.int64)),
+                 pa.array(np.append(counts, len(found)))], ["beginning", "n"])
+
+    counts = (source.sample(0.01, seed=1).mapInArrow(counted, "beginning long, n long")
+              .groupBy("beginning").agg(F.sum("n").alias("n")))
+    everything = counts.where("beginning = 0").first()
+    if everything is None:
+        return np.empty(0, np.uint64)
+    common = counts.where((F.col("beginning") != 0) & (F.col("n") >= max(
+        least, everything["n"] // buckets))).select("beginning").collect()
+    return np.array([row[0] for row in common], np.int64).view(np.uint64)
+
+
+def _cut_to_frequent(windows: np.ndarray, sure: np.ndarray, least: int) -> np.ndarray:
+    """The windows without the words after their longest beginning that occurs
+    ``least`` times or is ``sure`` to."""
+    windows, frequent, numbers = windows.copy(), np.ones(len(windows), bool), windows[:, 0]
+    size = windows.max(initial=0) + 1
+    for i in range(1, LONGEST):
+        _, numbers, counts = np.unique(numbers * size + windows[:, i], return_inverse=True,
+                                       return_counts=True)
+        frequent &= (counts[numbers] >= least) | sure[:, i]
+        windows[~frequent, i:] = 0
+    return windows
+
+
+def _frequent_windows(docs: DataFrame, least: int, text_col: str, group_col: str) -> DataFrame:
+    """``(lang, w1, w2, w3, w4, n)``: all windows, cut back; rows may repeat."""
     source = docs.select(
         F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"),
         F.col(text_col).cast("string").alias("text"))
-
-    def counted(batches):
-        for batch in batches:
-            for lang in pc.unique(batch.column(0)):
-                texts = batch.column(1).filter(pc.equal(batch.column(0), lang)).to_pylist()
-                found = lead_windows(texts)
-                yield from found.add_column(0, "lang", pa.repeat(lang, len(found))).to_batches()
-
-    return source.mapInArrow(counted, "lang string, " + ", ".join(f"{w} string" for w in WORDS)
-                             + ", n long")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    common = _common_beginnings(source, least, buckets)
+
+    def dealt(batches):
+        for lang, texts in _by_language(batches):
+            words, windows = lead_windows(texts)
+            if not len(windows):
+                continue
+            found = _beginnings(words, windows, lang)
+            by = found[:, 1]
+            for i in (1, 2):
+                by = np.where(np.isin(found[:, i], common) & (by == found[:, i]), found[:, i + 1], by)
+            bucket = (by % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((by, bucket))
+            numbers, first = np.unique(bucket[order], return_index=True)
+            ends = np.append(first, len(order)) * LONGEST
+            names = np.array(words.to_pylist(), object)[windows[order].ravel()].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(numbers)), pa.array(numbers.astype(np.int32)),
+                 pa.array([b" ".join(names[start:end]).decode()
+                           for start, end in zip(ends, ends[1:])], pa.string())],
+                ["lang", "bucket", "words"])
+
+    def cut(bucket: pa.Table) -> pa.Table:
+        tokens = pa.array(["", *" ".join(bucket["words"].to_pylist()).split(" ")], pa.large_string())
+        coded = tokens.dictionary_encode()
+        windows = coded.indices.to_numpy()[1:].reshape(-1, LONGEST).astype(np.int64)
+        lang = bucket["lang"][0].as_py()
+        sure = np.isin(_beginnings(coded.dictionary, windows, lang), common)
+        found = pa.table(list(_cut_to_frequent(windows, sure, least).T), WORDS).group_by(
+            WORDS).aggregate([([], "count_all")])
+        return pa.table([pa.repeat(lang, len(found)),
+                         *[coded.dictionary.take(found[w].combine_chunks()).cast(pa.string())
+                           for w in WORDS], found["count_all"]], ["lang", *WORDS, "n"])
+
+    return (source.mapInArrow(dealt, "lang string, bucket int, words string")
+            .groupBy("lang", "bucket").applyInArrow(
+                cut, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n long"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text",
@@ -66,23 +154,14 @@ def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text",
     """``(lang, words, f)``: the occurrences of every phrase of one to four
     words that has at least ``least`` of them, and of all words under an empty
     list."""
-    windows = _windows(docs, text_col, group_col).repartition("lang", *WORDS[:2])
-    frequent = F.lit(True)
-    cut = [F.col(WORDS[0])]
-    for i in range(2, LONGEST + 1):
-        total = F.sum("n").over(Window.partitionBy("lang", *WORDS[:i]))
-        windows = windows.withColumn(f"f{i}", total)
-        frequent = frequent & (F.col(f"f{i}") >= least)
-        cut.append(F.when(frequent, F.col(WORDS[i - 1])).otherwise(""))
-    longest = written(windows.select("lang", *[c.alias(w) for c, w in zip(cut, WORDS)], "n")
+    longest = written(_frequent_windows(docs, least, text_col, group_col)
                       .groupBy("lang", *WORDS).agg(F.sum("n").alias("n")), "windows")
     # Grouping sets mark a summed column by a bit, the last column's lowest.
     summed = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("over"))
-    length = LONGEST - F.bit_count("over")
-    words = F.array(*WORDS)
-    return (summed.where("lang is not null").select("lang", F.slice(words, F.lit(1), length)
-                                                    .alias("words"), "f")
-            .where((F.size("words") == 0) | ((F.col("f") >= least) & ~F.array_contains("words", ""))))
+    phrases = summed.where("lang is not null").select("lang", F.slice(
+        F.array(*WORDS), F.lit(1), LONGEST - F.bit_count("over")).alias("words"), "f")
+    return phrases.where((F.size("words") == 0) | (
+        (F.col("f") >= least) & ~F.array_contains("words", "")))
 
 
 def _exact(value: str | Column) -> Column:
