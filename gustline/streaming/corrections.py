@@ -15,11 +15,12 @@ repeated after a failure writes the same actions over its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.timeslots import HOUR_US, floor_div, slot_end, slot_of, truncate_to
+from gustline.functions.timeslots import (HOUR_US, parse_duration_us, slot_end, slot_of,
+                                          truncate_to)
 from gustline.operators import alarms, windows
 from gustline.plans.sinks import path_exists
 from gustline.schemas import ALARM_TOPIC
@@ -59,24 +60,30 @@ def _stored_around(spark: SparkSession, folder: str, batch_id: int, window_us: i
     return stored.where(F.col("hour").between(first, last))
 
 
-def corrected_windows(readings: DataFrame, batch_id: int,
-                      settings: analyzer.AnalyzerSettings) -> tuple[DataFrame, DataFrame]:
-    """What batch ``batch_id`` changes, given the ``readings`` of it and of
-    earlier batches: the new moving averages, and the alarm actions."""
+def readings_near(readings: DataFrame, batch_id: int,
+                  settings: analyzer.AnalyzerSettings) -> DataFrame:
+    """The ``readings`` that share a window with one of batch ``batch_id``;
+    ``changed`` marks those whose own mean the batch changes.
+
+    A reading changes the n windows from its own slot on, and these hold
+    readings from n - 1 slots before it."""
     slide_us, n = windows.window_slots(settings.window, settings.slide)
-    readings = readings.withColumn("slot", slot_of(F.col("timestamp"), slide_us))
-    # A reading changes the n windows from its own slot on, which hold readings
-    # from n - 1 slots before it.
-    change = F.explode(F.sequence(F.lit(1 - n), F.lit(n - 1))).alias("step")
-    touched = (readings.where(F.col("batch") == batch_id).select("g", "slot").distinct()
-               .select("g", "slot", change)
+    slotted = readings.withColumn("slot", slot_of(F.col("timestamp"), slide_us))
+    touched = (slotted.where(F.col("batch") == batch_id).select("g", "slot").distinct()
+               .select("g", "slot", F.explode(F.sequence(F.lit(1 - n), F.lit(n - 1))).alias("step"))
                .groupBy("g", (F.col("slot") + F.col("step")).alias("slot"))
                .agg(F.max(F.col("step") >= 0).alias("changed")))
-    near = readings.join(touched, ["g", "slot"]).drop("slot")
+    return slotted.join(touched, ["g", "slot"])
+
 
-    changed = touched.where("changed").select("g", "slot")
-    points = near.select("g", slot_of(F.col("timestamp"), slide_us).alias("slot"),
-                         F.col("temperature").alias("v"))
+def corrected_windows(near: DataFrame, batch_id: int,
+                      settings: analyzer.AnalyzerSettings) -> tuple[DataFrame, DataFrame]:
+    """What batch ``batch_id`` changes, given ``readings_near`` it: the new
+    moving averages, and the alarm actions."""
+    slide_us, n = windows.window_slots(settings.window, settings.slide)
+    changed = near.where(F.col("batch") == batch_id).select("g", "slot").distinct().select(
+        "g", F.explode(F.sequence(F.col("slot"), F.col("slot") + (n - 1))).alias("slot")).distinct()
+    points = near.select("g", "slot", F.col("temperature").alias("v"))
     means = (windows.slot_means(points, n, windows.block_slots(slide_us, n))
              .join(changed, ["g", "slot"]).select(
                  F.col("g").alias("wsid"), slot_end(F.col("slot"), slide_us).alias("event_time"),
@@ -98,7 +105,7 @@ def corrected_windows(readings: DataFrame, batch_id: int,
     return means, actions
 
 
-def action_text(settings: analyzer.AnalyzerSettings) -> F.Column:
+def action_text(settings: analyzer.AnalyzerSettings) -> Column:
     """An action as a message: the alarm's own text, marked if it is withdrawn."""
     text = alarms.alarm_text(alarms.TOPIC_TEMPLATE.replace("temperature", settings.field_name),
                              F.col("key"), F.col("moving_avg"), F.col("temperature"))
@@ -108,7 +115,7 @@ def action_text(settings: analyzer.AnalyzerSettings) -> F.Column:
 def _correcting_batch(paths: analyzer.AnalyzerPaths, settings: analyzer.AnalyzerSettings,
                       publish: Topics | None):
     folder, sent = f"{paths.root}/analyzed_readings", f"{paths.root}/sent_batches"
-    window_us = windows.parse_duration_us(settings.window)
+    window_us = parse_duration_us(settings.window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -116,12 +123,16 @@ def _correcting_batch(paths: analyzer.AnalyzerPaths, settings: analyzer.Analyzer
         if run is None:
             return
         _store_readings(batch, settings, folder, batch_id)
-        means, actions = corrected_windows(
-            _stored_around(spark, folder, batch_id, window_us), batch_id, settings)
-        analyzer.write_moving_average(means, paths, batch_id)
+        near = readings_near(_stored_around(spark, folder, batch_id, window_us), batch_id,
+                             settings).persist()
         target = f"{paths.alarm_actions}/batch={batch_id}"
-        actions.select(truncate_to(F.lit(run), HOUR_US).alias("run"), "*").write.mode(
-            "overwrite").parquet(target)
+        try:
+            means, actions = corrected_windows(near, batch_id, settings)
+            analyzer.write_moving_average(means, paths, batch_id)
+            actions.select(truncate_to(F.lit(run), HOUR_US).alias("run"), "*").write.mode(
+                "overwrite").parquet(target)
+        finally:
+            near.unpersist()
         written = spark.read.schema(ACTION_SCHEMA).parquet(target)
         # A repeated batch sends nothing that was sent before.
         if publish is not None and not path_exists(spark, f"{sent}/batch={batch_id}"):
