@@ -128,9 +128,13 @@ def texts_with_templates(docs: DataFrame, templates: dict[str, Notice] = TEMPLAT
         ordered = sorted(words, key=order.index)
         needed = max(1, math.ceil(threshold * len(words) - 1e-9))
         notice = templates[template]
-        prefixes += [(template, notice.label, notice.needs.split(), notice.excludes.split(), ordered,
-                      needed, window_words(template, threshold), place, word)
-                     for place, word in enumerate(ordered[:len(words) - needed + 1])]
+        needs = notice.needs.split()
+        # A word that no match lacks finds them all alone.
+        prefix = ([min(needs, key=order.index)] if needs
+                  else ordered[:len(words) - needed + 1])
+        prefixes += [(template, notice.label, needs, notice.excludes.split(), ordered, needed,
+                      window_words(template, threshold), place, word)
+                     for place, word in enumerate(prefix)]
     index = docs.sparkSession.createDataFrame(
         prefixes, "template string, label string, needs array<string>, excludes array<string>,"
                   " template_words array<string>, needed int, window int, template_place int,"
@@ -149,8 +153,9 @@ def texts_with_templates(docs: DataFrame, templates: dict[str, Notice] = TEMPLAT
             .select("id", "block", F.array_intersect(_text_array(order), F.col("block"))
                     .alias("words"))
             .select("id", "block", "words", F.posexplode("words").alias("place", "word")))
-    left = F.least(F.size("template_words") - F.col("template_place"),
-                   F.size("words") - F.col("place"))
+    # What a needed word finds may also share words that are rarer than it.
+    left = F.when(F.size("needs") > 0, F.size("words")).otherwise(F.least(
+        F.size("template_words") - F.col("template_place"), F.size("words") - F.col("place")))
     shared = F.size(F.array_intersect("template_words", "words"))
     windows = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("window") + 1, F.lit(1))),
