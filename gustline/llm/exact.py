@@ -61,13 +61,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                                        F.array().cast("array<string>"))
                                   .alias("texts")).alias("content"))
 
-    groups = known.groupBy("content").agg(
-        F.count("*").alias("group_size"),
+    # Groups are written first: then the join has no work to share a key's rows
+    # for, and Spark spreads those of a large group over tasks.
+    groups = written(known.groupBy("content").agg(
+        F.count("*").alias("size"),
         F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id"))).alias("best"))
-    longest, best_id = -F.col("best.col1"), F.col("best.id")
-    return known.join(groups, "content").select(
-        F.col("id").alias(id_col), best_id.alias("keep_id"), "group_size",
-        (F.col("id").eqNullSafe(best_id) & (F.col("n_chars") == longest)).alias("kept"),
+        .where("size > 1"), "groups-of-copies")
+    alone, best_id, longest = F.col("size").isNull(), F.col("best.id"), -F.col("best.col1")
+    return known.join(groups, "content", "left").select(
+        F.col("id").alias(id_col), F.when(alone, F.col("id")).otherwise(best_id).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        (alone | (F.col("id").eqNullSafe(best_id) & (F.col("n_chars") == longest))).alias("kept"),
         "text_sha256")
 
 
